@@ -22,8 +22,13 @@ from ..operators.events import (
     event_counts,
     filter_date_range,
 )
+from ..operators.reconcile import reconcile_reports
+from ..operators.reports import flatten_report_rows as flatten_rows
 from ..session import ensure_utc, read_table, work_dir
+from ..sinks.csv import write_headerless_csv as write_csv
+from ..sinks.partitioned import write_partitioned
 from ..sinks.tables import append_table, ensure_table
+from ..sources.csv import read_headerless_csv as read_csv
 
 REPORT_SCHEMA = StructType(
     [
@@ -304,3 +309,80 @@ def event_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("event_id").alias("events"),
     )
     return grouped.where(F.size("variants") >= 2)
+
+
+def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return read_table(spark, tables_dir, "report_responses")
+
+
+def flatten_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored report row as (response, position, event name, count)."""
+    return flatten_rows(_responses(spark, tables_dir))
+
+
+STAGED_REPORT_SCHEMA = "response_id BIGINT, row_pos INT, event_name STRING, total_events BIGINT"
+
+
+def write_headerless_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Stage the flattened report rows as headerless CSV, overwriting; read them back."""
+    target = path or work_dir(spark, "staged_rows") + "/rows"
+    write_csv(flatten_report_rows(spark, tables_dir), target)
+    return read_csv(spark, target, STAGED_REPORT_SCHEMA)
+
+
+def read_headerless_csv(spark: SparkSession, tables_dir: str, as_of: str = "2024-06-30 12:00:00") -> DataFrame:
+    """Stage stamped report rows as CSV, then read them by position with given types."""
+    target = work_dir(spark, "staged_report") + "/report"
+    rows = flatten_report_rows(spark, tables_dir).select(
+        "event_name", "total_events", sync_stamp(as_of).alias("sync_date")
+    )
+    write_csv(rows, target)
+    return read_csv(spark, target, REPORT_SCHEMA)
+
+
+def report_response_load(
+    spark: SparkSession, tables_dir: str, as_of: str = "2024-06-30 12:00:00", report_table: str | None = None
+) -> DataFrame:
+    """Flatten stored responses, stamp them, stage as CSV, read back and append.
+
+    Returns the appended rows as read back from the report table.
+    """
+    base = work_dir(spark, "response_load")
+    staged = base + "/staged"
+    target = report_table or base + "/report"
+    stamped = flatten_report_rows(spark, tables_dir).withColumn("sync_date", sync_stamp(as_of))
+    write_csv(stamped, staged)
+    back = read_csv(spark, staged, STAGED_REPORT_SCHEMA + ", sync_date STRING")
+    ensure_table(spark, target, back.schema)
+    append_table(back, target)
+    return spark.read.parquet(target)
+
+
+def write_partitioned_events(
+    spark: SparkSession,
+    tables_dir: str,
+    replace_from: str = "2024-03-01",
+    replace_to: str = "2024-03-31",
+    keep_name: str = "page_view",
+) -> DataFrame:
+    """Write events partitioned by UTC event date, then overwrite a range of days.
+
+    The second write uses dynamic partition overwrite, so only the days it writes are
+    replaced; every other day keeps its original rows.
+    """
+    target = work_dir(spark, "events_by_day") + "/events"
+    ev = _events(spark, tables_dir).withColumn("event_date", event_date("event_ts"))
+    write_partitioned(ev, target, ["event_date"])
+    march = filter_date_range(ev, "event_ts", replace_from, replace_to).where(F.col("event_name") == keep_name)
+    write_partitioned(march, target, ["event_date"])
+    return spark.read.parquet(target).select(*ev.columns)
+
+
+def report_event_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored report answers against counts recomputed from the event log.
+
+    See ``tidelake.operators.reconcile`` for how the per-response date ranges are
+    answered without joining every event to every response.
+    """
+    return reconcile_reports(_responses(spark, tables_dir), _events(spark, tables_dir))
