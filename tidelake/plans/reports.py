@@ -24,6 +24,7 @@ from ..operators.events import (
 )
 from ..operators.reconcile import reconcile_reports
 from ..operators.reports import flatten_report_rows as flatten_rows
+from ..operators.sessions import sessionize
 from ..session import ensure_utc, read_table, work_dir
 from ..sinks.csv import write_headerless_csv as write_csv
 from ..sinks.partitioned import write_partitioned
@@ -386,3 +387,13 @@ def report_event_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
     answered without joining every event to every response.
     """
     return reconcile_reports(_responses(spark, tables_dir), _events(spark, tables_dir))
+
+
+def user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions per user: events split by more than ``gap_minutes`` of inactivity."""
+    ev = dedupe_deliveries(
+        _events(spark, tables_dir).select("event_id", "received_ts", "event_ts", "user_pseudo_id")
+    ).where(F.col("user_pseudo_id").isNotNull())
+    return sessionize(ev, gap_minutes=gap_minutes).select(
+        "user_pseudo_id", "session_no", "session_start", "session_end", "events"
+    )
