@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.files import latest_by
 from ..operators.gate import gate_firings
 from ..session import ensure_utc, read_table, work_dir
+from ..sinks.tables import table_exists as _exists
 from ..sinks.text import append_text
 from ..sources.text import read_text_dataset as read_text
 
@@ -56,41 +56,54 @@ def all_inputs_updated_gate(spark: SparkSession, tables_dir: str, bucket_unit: s
     return fired.select("tenant_id", "firing_no", "update_id", "arrived_ts")
 
 
-def merge_notices(history: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Add a batch of notices to the history, each ``update_id`` once (idempotent)."""
-    merged = batch if history is None else history.unionByName(batch)
-    return merged.dropDuplicates(["update_id"])
+def summarize_notices(batch: DataFrame) -> DataFrame:
+    """Per tenant and dataset: newest notice, notice count and last arrival of a batch."""
+    return batch.groupBy("tenant_id", "dataset").agg(
+        F.max(F.struct("updated_ts", "update_id", "producer")).alias("latest"),
+        F.count(F.lit(1)).alias("updates"),
+        F.max("arrived_ts").alias("last_arrived_ts"),
+    )
 
 
-def latest_status(history: DataFrame) -> DataFrame:
-    """Per tenant and dataset: the newest update (updated_ts, then update_id), counts."""
-    won = latest_by(
-        history.select("tenant_id", "dataset", "update_id", "updated_ts", "producer", "arrived_ts"),
-        ["tenant_id", "dataset"],
-        ["updated_ts", "update_id"],
-        count_as="updates",
-    )
-    last_arrival = history.groupBy(F.col("tenant_id").alias("_t"), F.col("dataset").alias("_d")).agg(
-        F.max("arrived_ts").alias("last_arrived_ts")
+def merge_status(status: DataFrame | None, summary: DataFrame) -> DataFrame:
+    """Upsert a batch summary into the status table by tenant and dataset.
+
+    The newest update is chosen by (updated_ts, update_id), so a late notice never
+    replaces a newer one whatever order batches arrive in.
+    """
+    both = summary if status is None else status.unionByName(summary)
+    return both.groupBy("tenant_id", "dataset").agg(
+        F.max("latest").alias("latest"),
+        F.sum("updates").alias("updates"),
+        F.max("last_arrived_ts").alias("last_arrived_ts"),
     )
-    return won.join(
-        last_arrival, (won["tenant_id"] == last_arrival["_t"]) & (won["dataset"] == last_arrival["_d"])
-    ).select("tenant_id", "dataset", "update_id", "updated_ts", "producer", "updates", "last_arrived_ts")
 
 
 def dataset_latest_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status table of each tenant's datasets, merged from arrival-month batches.
 
-    The last batch is merged twice to show that a repeated merge changes nothing; late
-    notices never replace newer ones because the newest is chosen by ``updated_ts``.
+    Each merge rewrites only the status table (one row per tenant and dataset) and
+    records the batch in a log; a batch already in the log is not merged again, so
+    delivering the last batch twice changes nothing.
     """
     up = _updates(spark, tables_dir)
     months = [r[0] for r in up.select(F.trunc("arrived_ts", "month")).distinct().orderBy(1).collect()]
     base = work_dir(spark, "status")
-    history = None
+    status, applied = None, set()
     for i, m in enumerate(months + months[-1:]):
+        if i == 0 and _exists(spark, base + "/applied"):
+            applied = {r[0] for r in spark.read.parquet(base + "/applied").collect()}
+        batch_id = m.isoformat()
+        if batch_id in applied:
+            continue
         batch = up.where(F.trunc("arrived_ts", "month") == F.lit(m))
-        path = f"{base}/history-{i}"
-        merge_notices(history, batch).write.parquet(path)
-        history = spark.read.parquet(path)
-    return latest_status(history)
+        path = f"{base}/status-{i}"
+        merge_status(status, summarize_notices(batch)).write.parquet(path)
+        status = spark.read.parquet(path)
+        spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(base + "/applied")
+        applied.add(batch_id)
+    return status.select(
+        "tenant_id", "dataset", F.col("latest.update_id").alias("update_id"),
+        F.col("latest.updated_ts").alias("updated_ts"), F.col("latest.producer").alias("producer"),
+        "updates", "last_arrived_ts",
+    )
