@@ -10,13 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 def running_event_counts(events: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Keep ``event_name, total_events`` current in ``table``.
 
-    Repeated deliveries are dropped against every event id seen so far (kept in the
-    state store), so a redelivery days later counts nothing. After each micro-batch
+    Repeated deliveries are dropped against every (event id, name) seen so far (kept
+    in the state store), so a redelivery days later counts nothing and the totals equal
+    a distinct-id count per name. After each micro-batch
     the complete counts overwrite ``table``, which makes a replayed batch harmless.
     """
     counts = (
         events.select("event_id", "event_name")
-        .dropDuplicates(["event_id"])
+        .dropDuplicates(["event_id", "event_name"])
         .groupBy("event_name")
         .agg(F.count(F.lit(1)).alias("total_events"))
     )
