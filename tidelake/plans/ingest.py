@@ -272,3 +272,17 @@ def named_ingest_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     j = winners.join(first, winners["name"] == first["_n"]).join(bronze, F.col("name") == F.col("_b"), "left")
     landed = (F.col("fetch_id") == F.col("_first.fetch_id")) & F.col("_in").isNull()
     return j.select("fetch_id", "name", "ordinal", F.when(landed, "landed").otherwise("skipped").alias("status"))
+
+
+def promote_files(spark: SparkSession, bronze_root: str, silver_root: str, manifest: str) -> DataFrame:
+    """Copy top-level CSV objects of a bronze folder that silver lacks, byte for byte.
+
+    The silver listing (the destination) decides what is present; objects already in
+    silver are left alone even when their bytes differ. Returns the copy manifest.
+    """
+    from ..sources.files import list_objects, scan_files
+
+    bronze = scan_files(spark, bronze_root).where(is_top_level_csv("name"))
+    present = list_objects(spark, silver_root).select("name")
+    todo = new_files(bronze, present, on="name").select("name", "content")
+    return land_and_record(todo, silver_root, manifest)
