@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-from ..sinks.files import _filesystem
+from ..functions.storage import open_store
 
 MEMBER_SCHEMA = StructType(
     [
@@ -81,7 +81,7 @@ FETCH_SCHEMA = StructType(
 
 def _download(base_url: str, staging: str, attempts: int, pause: float):
     def run(batches):
-        filesystem, root = _filesystem(staging)
+        filesystem, root = open_store(staging)
         filesystem.create_dir(root, recursive=True)
         for batch in batches:
             cols = {k: [] for k in FETCH_SCHEMA.fieldNames()}
