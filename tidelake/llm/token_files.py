@@ -6,7 +6,7 @@ documents and is coded by a range asymmetric numeral system with interleaved lan
 ``CHECKPOINT`` steps a block keeps its lanes' states and the place in the stream, so a reader
 may begin there. Blocks end with a CRC-32 and name the table they need by its own.
 
-A folder of token files has ``table`` (the quantised frequencies), ``data-*`` (blocks, one
+A folder of token files has ``encoded`` (the plain ids from which the rest is made), ``table`` (the quantised frequencies), ``data-*`` (blocks, one
 file per task, documents in ascending id order) and ``index`` (a Parquet table with one row
 per block). Files get a name of their own for each attempt and only the index names them, so
 a task that runs twice leaves the result right.
@@ -17,6 +17,7 @@ from __future__ import annotations
 import struct
 import uuid
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidelake.functions.storage import open_store
+from tidelake.llm.texts import with_text_column
 from tidelake.llm.tokens import rows, shared_encoder, tokenizer_path
 from tidelake.session import read_table, work_dir
 
@@ -123,24 +125,23 @@ class BlockCoder:
         return out, [None if z else int(x) for z, x in zip(null, doc_ids)], lengths
 
 
-def token_counts(docs: DataFrame, tokenizer: str) -> np.ndarray:
+def token_counts(encoded: DataFrame, vocabulary: int) -> np.ndarray:
     """How often each token occurs in all documents; what reaches the driver is the vocabulary's size."""
 
     def count(batches):
-        encoder = shared_encoder(tokenizer)
-        total = np.zeros(encoder.vocabulary, np.int64)
-        for (text,) in rows(batches, "text"):
-            found = encoder.encode(text)
-            if len(found) > 5000:
-                total += np.bincount(found, minlength=len(total))
-            else:
-                np.add.at(total, found, 1)
+        total = np.zeros(vocabulary, np.int64)
+        waiting = []
+        for (ids,) in rows(batches, "ids"):
+            waiting.append(ids)
+            if len(waiting) == 256:
+                total += np.bincount(np.frombuffer(b"".join(waiting), "<u4"), minlength=vocabulary)
+                waiting = []
+        total += np.bincount(np.frombuffer(b"".join(waiting), "<u4"), minlength=vocabulary)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["token", "n"])
 
-    found = docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    counts = np.zeros(shared_encoder(tokenizer).vocabulary, np.int64)
-    for token, n in found.collect():
+    counts = np.zeros(vocabulary, np.int64)
+    for token, n in encoded.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n")).collect():
         counts[token] = n
     return counts
 
@@ -152,51 +153,41 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     in the order of their texts' hashes. A null text counts as empty and gives the end id.
     An empty table gives an empty index.
     """
-    tokenizer = tokenizer_path(tokenizer)
-    docs = docs.select("doc_id", "text")
-    table = quantise(token_counts(docs, tokenizer))
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    tokenizer, spark = tokenizer_path(tokenizer), docs.sparkSession
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("hash"), "text")
+    with_text_column(hashed, ["doc_id", "hash"], "ids", "binary", lambda: lambda texts: [shared_encoder(tokenizer).encode(x).tobytes() for x in texts]).write.option("compression", "zstd").parquet(f"{folder}/encoded")
+    encoded = spark.read.parquet(f"{folder}/encoded")
+    table = quantise(token_counts(encoded, shared_encoder(tokenizer).vocabulary))
+    shared = spark.sparkContext.broadcast(table)
 
     def write(batches):
-        encoder, coder = shared_encoder(tokenizer), BlockCoder(shared.value)
+        coder = BlockCoder(shared.value)
         store, base = open_store(folder)
-        store.create_dir(base, recursive=True)
         part = TaskContext.get().partitionId()
         name = f"data-{part:05d}-{uuid.uuid4().hex}"
-        found, ids, doc_ids, start, offset = [], [], [], 0, 0
+        found, ids, doc_ids, start, offset, waiting = [], [], [], 0, 0, 0
         with store.open_output_stream(f"{base}/{name}") as out:
-
-            def flush():
-                nonlocal start, offset
-                block = coder.encode(np.concatenate(ids), doc_ids, list(map(len, ids)))
-                out.write(block)
-                n = sum(map(len, ids))
-                found.append((name, part, start, offset, len(block), len(ids), n))
-                start, offset = start + n, offset + len(block)
-                ids.clear()
-                doc_ids.clear()
-
-            waiting = 0
-            for doc_id, text in rows(batches, "doc_id", "text"):
-                ids.append(encoder.encode(text))
-                doc_ids.append(doc_id)
-                waiting += len(ids[-1])
-                if waiting >= BLOCK_TOKENS:
-                    flush()
-                    waiting = 0
-            if ids:
-                flush()
+            for doc_id, packed in chain(rows(batches, "doc_id", "ids"), [(None, None)]):
+                if packed is not None:
+                    ids.append(np.frombuffer(packed, "<u4"))
+                    doc_ids.append(doc_id)
+                    waiting += len(ids[-1])
+                if ids and (waiting >= BLOCK_TOKENS or packed is None):
+                    block = coder.encode(np.concatenate(ids), doc_ids, list(map(len, ids)))
+                    out.write(block)
+                    found.append((name, part, start, offset, len(block), len(ids), waiting))
+                    start, offset = start + waiting, offset + len(block)
+                    ids, doc_ids, waiting = [], [], 0
         if found:
             kinds = [pa.string(), pa.int32(), *[pa.int64()] * 5]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], [x.split()[0] for x in INDEX.split(", ")])
 
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
     store, base = open_store(folder)
     store.create_dir(base, recursive=True)
     with store.open_output_stream(f"{base}/table") as out:
         out.write(table.tobytes())
-    ordered.mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
+    ordered = encoded.repartitionByRange("doc_id", "hash").sortWithinPartitions("doc_id", "hash")
+    ordered.select("doc_id", "ids").mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,7 +214,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             crc = [zlib.crc32(x) for x in np.split(ids, ends[:-1])]
             yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(start + ends - lengths), pa.array(lengths.astype(np.int64)), pa.array(crc, pa.int64())], [x.split()[0] for x in DOCUMENT.split(", ")])
 
-    return blocks.repartition("file", "offset").mapInArrow(read, DOCUMENT)
+    # By number: a block's row is short and its work is not, so the partitions mustn't be merged.
+    return blocks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file", "offset").mapInArrow(read, DOCUMENT)
 
 
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,51 +17,51 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
 
 
+class WordIds(dict):
+    """The packed ids of each blank-free word, found when first asked for."""
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        #: How the model sees Latin letters beyond ASCII.
+        self.latin = {i: pre_tokenizers.ByteLevel(False, use_regex=False).pre_tokenize_str(chr(i))[0][0] for i in range(128, 0x130)}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if text[-1:] in (".", ",") and word[-2:-1].isalnum():
+            ids = self[word[:-1]] + self[word[-1:]]
+        elif text.isalpha() and max(text) < "\u0130":  # one word, and letters that lower case keeps single
+            ids = np.array([t.id for t in self.model.tokenize(text.lower().translate(self.latin))], "<u4").tobytes()
+        else:
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
+
+
 class TokenEncoder:
-    """Encode texts with a lower-casing tokenizer whose tokens never span blanks.
+    """Encode texts with a lower-casing tokenizer whose tokens span neither blanks nor words.
 
     Such a tokenizer gives a text the ids of its blank-separated words in a row, so each
-    distinct word is encoded once and looked up afterwards. The cache is emptied once it
-    holds ``max_words`` words, which bounds memory on any corpus.
+    distinct word is encoded once and looked up afterwards; a word of plain letters goes
+    straight to the model. The cache is emptied once it holds ``max_words`` words, which
+    bounds memory on any corpus.
     """
 
     def __init__(self, path: str, end_id: int = END_ID, max_words: int = 1_000_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
+        self._ids = WordIds(path)
         self._end = np.array([end_id], "<u4").tobytes()
         self._max_words = max_words
-        self._ids: dict[bytes, bytes] = {}
-        (self._nul,) = self._encode(b"\0").tolist()
-        self.vocabulary = max(self._tokenizer.get_vocab_size(True), end_id + 1)
-
-    def _encode(self, text: bytes) -> np.ndarray:
-        found = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(found[0].ids, "<u4")
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words together, with a NUL between them that shows where each ends."""
-        ids = self._encode(b" \0 ".join(words))
-        ends = [*np.flatnonzero(ids == self._nul).tolist(), len(ids)]
-        if len(ends) != len(words):  # a word has a NUL of its own
-            self._ids.update((w, self._encode(w).tobytes()) for w in words)
-            return
-        data, start = ids.tobytes(), 0
-        for word, end in zip(words, ends):
-            self._ids[word] = data[4 * start : 4 * end]
-            start = end + 1
+        self.vocabulary = max(self._ids.tokenizer.get_vocab_size(True), end_id + 1)
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text`` (null: empty) followed by the end id."""
+        if len(self._ids) > self._max_words:
+            self._ids.clear()
         data = (text or "").encode().replace(b"\n", b" ")
         words = (data if b"<|" in data else data.lower()).split(b" ")
-        missing = set(words).difference(self._ids)
-        if missing:
-            if len(self._ids) > self._max_words:
-                self._ids.clear()
-                missing = set(words)
-            self._learn(list(missing))
         return np.frombuffer(b"".join(map(self._ids.__getitem__, words)) + self._end, "<u4")
 
 
