@@ -25,7 +25,7 @@ from tidelake.session import read_table, work_dir
 
 LENGTH, ANCHOR = 50, 20
 #: Bytes that are searched for anchors at once, anchors that meet in one task, segments sorted together.
-CHUNK, TASK_ANCHORS, COLLECTION = 4_000_000, 2_000_000, 4096
+CHUNK, TASK_ANCHORS, COLLECTION = 250_000, 2_000_000, 4096
 LAST = (1 << 63) - 1
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
 _BYTES = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64)
