@@ -99,8 +99,8 @@ def pack_pieces(pieces: DataFrame, groups: int, window: int = WINDOW) -> DataFra
     """Add ``sequence_id`` and ``offset`` to pieces, packing each of ``groups`` groups by itself."""
 
     def pack(batches):
-        table = pa.Table.from_batches(batches)
-        if table.num_rows:
+        if batches := list(batches):
+            table = pa.Table.from_batches(batches)
             table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending"), ("ids_crc32", "ascending")])
             windows, offsets = best_fit(table["length"].to_pylist(), window)
             first = TaskContext.get().partitionId() << 32
