@@ -37,7 +37,7 @@ def test_staged_csv_round_trip_keeps_text(spark, scratch):
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.text(alphabet=st.characters(blacklist_characters="\r", blacklist_categories=("Cs",))), max_size=8))
+@given(st.lists(st.text(alphabet=st.characters(blacklist_categories=("Cs",))), max_size=8))
 def test_staged_csv_round_trip_property(spark, values):
     import tempfile
 

@@ -68,11 +68,23 @@ def page_numbers(n: str | Column, page_size: int = 20) -> Column:
     )
 
 
+def is_json(text: str | Column) -> Column:
+    """True when the text is exactly one JSON value, white space around allowed.
+
+    ``try_parse_json`` stops after the first value, so the text is parsed as the only item
+    of a list and as the only field of an object: nothing that follows a value passes both.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    as_list = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))), "$", "array<variant>")
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
+    return F.coalesce((F.size(as_list) == 1) & as_field.isNotNull(), F.lit(False))
+
+
 def is_json_object(text: str | Column) -> Column:
     """True when the text is one complete JSON object, white space around allowed."""
     c = F.col(text) if isinstance(text, str) else text
     return F.coalesce(
-        c.rlike("^" + _JSON_SPACE + "\\{") & F.try_parse_json(c).isNotNull(), F.lit(False)
+        c.rlike("^" + _JSON_SPACE + "\\{") & is_json(c), F.lit(False)
     )
 
 
@@ -85,4 +97,4 @@ def is_json_number_equal(text: str | Column, value: int) -> Column:
     c = F.col(text) if isinstance(text, str) else text
     number_start = c.rlike("^" + _JSON_SPACE + "-?[0-9]")
     exact = F.try_variant_get(F.try_parse_json(c), "$", "decimal(38,30)")
-    return F.coalesce(number_start & (exact == F.lit(value)), F.lit(False))
+    return F.coalesce(number_start & is_json(c) & (exact == F.lit(value)), F.lit(False))

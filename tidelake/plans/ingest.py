@@ -98,12 +98,14 @@ def _status(files: DataFrame, existing: DataFrame, on: str = "name") -> DataFram
 def land_candidates(files: DataFrame, existing: DataFrame, zone_root: str, manifest: str) -> DataFrame:
     """Land the files whose name is not in ``existing``; return all with their status.
 
-    ``files`` has ``name`` and ``content``. The zone listing decides the status; the
-    writer also refuses to replace anything already in ``zone_root``.
+    ``files`` has ``name`` and ``content``. Names in the listing are skipped, and so are
+    those that the writer finds in ``zone_root``; the manifest says what it did.
     """
-    status = _status(files, existing)
-    landed = land_and_record(status.where(F.col("status") == "landed"), zone_root, manifest)
-    return status.drop("content"), landed
+    wanted = _status(files, existing)
+    landed = land_and_record(wanted.where(F.col("status") == "landed"), zone_root, manifest)
+    done = landed.select("name", F.col("status").alias("_done"))
+    status = wanted.drop("content", "status").join(done, "name", "left")
+    return status.withColumn("status", F.coalesce("_done", F.lit("skipped"))).drop("_done"), landed
 
 
 def land_new_files(spark: SparkSession, tables_dir: str, zone_root: str | None = None) -> DataFrame:
@@ -220,11 +222,12 @@ def ingest_run(run_members: DataFrame, existing: DataFrame, zone_root: str, mani
     return status
 
 
-def named_ingest(spark: SparkSession, tables_dir: str, fetch_id: int | None = None) -> DataFrame:
+def named_ingest(spark: SparkSession, tables_dir: str, fetch_id: int | None = None, zone_root: str | None = None) -> DataFrame:
     """Land the new top-level CSV files of one run's named datasets in bronze.
 
     ``fetch_id`` selects the run (default: the latest run). Within the run the highest
-    ordinal wins a name; an unsafe member path stops the run before anything lands.
+    ordinal wins a name; an unsafe member path stops the run before anything lands. Files go to
+    ``zone_root``, a fresh folder unless given.
     """
     if fetch_id is None:
         fetch_id = latest_fetch_id(spark, tables_dir)
@@ -232,12 +235,13 @@ def named_ingest(spark: SparkSession, tables_dir: str, fetch_id: int | None = No
     if run.select("fetch_id").limit(1).count() == 0:
         raise ValueError("the run lists no datasets; there is no default dataset")
     base = work_dir(spark, "named_ingest")
-    status = ingest_run(run, bronze_names(spark, tables_dir), base + "/bronze", base + "/manifest", f"run {fetch_id}")
+    status = ingest_run(run, bronze_names(spark, tables_dir), zone_root or base + "/bronze", base + "/manifest", f"run {fetch_id}")
     return status.select("name", "ref", "ordinal", "length", "status")
 
 
 def search_ingest(
-    spark: SparkSession, tables_dir: str, term: str = "widget", sort_by: str = "votes", n: int = 45
+    spark: SparkSession, tables_dir: str, term: str = "widget", sort_by: str = "votes", n: int = 45,
+    zone_root: str | None = None,
 ) -> DataFrame:
     """Search the catalog, take the top ``n`` datasets and land their new CSV files.
 
@@ -252,7 +256,7 @@ def search_ingest(
     arch = latest_archives(members(spark, tables_dir))
     chosen = arch.join(top, arch["ref"] == top["_ref"]).drop("_ref", "ordinal").withColumnRenamed("rank", "ordinal")
     base = work_dir(spark, "search_ingest")
-    status = ingest_run(chosen, bronze_names(spark, tables_dir), base + "/bronze", base + "/manifest", "search ingest")
+    status = ingest_run(chosen, bronze_names(spark, tables_dir), zone_root or base + "/bronze", base + "/manifest", "search ingest")
     return status.select("name", "ref", F.col("ordinal").alias("rank"), "length", "status")
 
 
@@ -263,8 +267,7 @@ def named_ingest_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze already holds it; every other offer is skipped. Computed with one grouping
     by name instead of a sequential loop over runs.
     """
-    m = members(spark, tables_dir)
-    winners = run_winners(m).select("fetch_id", "name", "ordinal", "fetched_ts")
+    winners = run_winners(member_keys(spark, tables_dir)).select("fetch_id", "name", "ordinal", "fetched_ts")
     first = winners.groupBy(F.col("name").alias("_n")).agg(
         F.min(F.struct("fetched_ts", "fetch_id")).alias("_first")
     )

@@ -87,14 +87,15 @@ def event_report_snapshot(
     """Count events per name from ``start`` through as_of's date and append the snapshot.
 
     The report table is created on first use; earlier snapshots stay as they are and a
-    rerun appends another. Returns the snapshot as stored.
+    rerun appends another. Returns this run's snapshot.
     """
     target = report_table or work_dir(spark, "event_report") + "/report"
     ensure_table(spark, target, REPORT_SCHEMA)
-    snap = report_snapshot(_events(spark, tables_dir), start, as_of)
+    staged = work_dir(spark, "event_report") + "/snapshot"
+    report_snapshot(_events(spark, tables_dir), start, as_of).write.parquet(staged)
+    snap = spark.read.parquet(staged)
     append_table(snap, target)
-    stamp = dt.datetime.fromisoformat(as_of).strftime("%Y-%m-%d %H:%M:%S")
-    return spark.read.parquet(target).where(F.col("sync_date") == stamp)
+    return snap
 
 
 def append_report_snapshots(
@@ -347,7 +348,7 @@ def report_response_load(
 ) -> DataFrame:
     """Flatten stored responses, stamp them, stage as CSV, read back and append.
 
-    Returns the appended rows as read back from the report table.
+    Returns the appended rows as read back from the staged file.
     """
     base = work_dir(spark, "response_load")
     staged = base + "/staged"
@@ -357,7 +358,7 @@ def report_response_load(
     back = read_csv(spark, staged, STAGED_REPORT_SCHEMA + ", sync_date STRING")
     ensure_table(spark, target, back.schema)
     append_table(back, target)
-    return spark.read.parquet(target)
+    return back
 
 
 def write_partitioned_events(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.gate import gate_firings
 from ..session import ensure_utc, read_table, work_dir
-from ..sinks.tables import table_exists as _exists
+from ..sinks.tables import table_exists
 from ..sinks.text import append_text
 from ..sources.text import read_text_dataset as read_text
 
@@ -91,12 +91,13 @@ def dataset_latest_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_dir(spark, "status")
     status, applied = None, set()
     for i, m in enumerate(months + months[-1:]):
-        if i == 0 and _exists(spark, base + "/applied"):
+        if i == 0 and table_exists(spark, base + "/applied"):
             applied = {r[0] for r in spark.read.parquet(base + "/applied").collect()}
         batch_id = m.isoformat()
         if batch_id in applied:
             continue
-        batch = up.where(F.trunc("arrived_ts", "month") == F.lit(m))
+        begin, end = F.lit(m).cast("timestamp"), F.add_months(F.lit(m), 1).cast("timestamp")
+        batch = up.where((F.col("arrived_ts") >= begin) & (F.col("arrived_ts") < end))
         path = f"{base}/status-{i}"
         merge_status(status, summarize_notices(batch)).write.parquet(path)
         status = spark.read.parquet(path)

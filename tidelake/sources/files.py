@@ -11,7 +11,7 @@ from ..functions.columns import file_basename
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
@@ -38,7 +38,7 @@ def list_objects(spark: SparkSession, zone_root: str) -> DataFrame:
     Only paths and sizes are read. A zone that does not exist yet lists nothing.
     """
     schema = StructType([StructField("name", StringType()), StructField("size_bytes", LongType())])
-    if not _exists(spark, zone_root):
+    if not path_exists(spark, zone_root):
         return spark.createDataFrame([], schema)
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(zone_root)
     qualified = (

@@ -19,15 +19,16 @@ def _step(inputs: Sequence[str], order: Sequence[str]):
     def run(key, frames, state):
         seen, fired = (set(state.get[0]), state.get[1]) if state.exists else (set(), 0)
         out = []
-        for pdf in frames:
-            for row in pdf.sort_values(list(order), kind="mergesort").itertuples(index=False):
-                if row.dataset not in want:
-                    continue
-                seen.add(row.dataset)
-                if seen >= want:
-                    fired += 1
-                    out.append((key[0], fired, row.update_id))
-                    seen = set()
+        # Spark cuts a large group into several frames; their order only holds together.
+        rows = pd.concat(list(frames), ignore_index=True).sort_values(list(order), kind="mergesort")
+        for row in rows.itertuples(index=False):
+            if row.dataset not in want:
+                continue
+            seen.add(row.dataset)
+            if seen >= want:
+                fired += 1
+                out.append((key[0], fired, row.update_id))
+                seen = set()
         state.update((sorted(seen), fired))
         if out:
             yield pd.DataFrame(out, columns=["tenant_id", "firing_no", "update_id"])

@@ -8,14 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.archives import run_winners
 from ..sinks.files import land_and_record
+from ..sources.files import path_exists
 
 
 def _landed_before(spark: SparkSession, landed_root: str, batch_id: int) -> DataFrame | None:
-    try:
-        landed = spark.read.parquet(landed_root)
-    except Exception:
+    if not path_exists(spark, landed_root):
         return None
-    return landed.where(F.col("batch_id") < batch_id).select("name")
+    return spark.read.parquet(landed_root).where(F.col("batch_id") < batch_id).select("name")
 
 
 def land_new_runs(
