@@ -143,6 +143,9 @@ def read_records(archives: DataFrame, folder: str, with_payload: bool = False) -
 def captures(records: DataFrame) -> DataFrame:
     """One row per response or revisit, with its request and metadata nested.
 
+    Store ``records`` first: they are read once for each type, and Spark picks its joins by
+    their size, which it can't tell from a list of archives.
+
     A response without a request or metadata has null there. Where several name the same
     response, one of each stays.
     """
@@ -157,7 +160,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to archives, read them back and give one row per capture."""
     folder = work_dir(spark, "warc")
     archives = write_archives(read_table(spark, tables_dir, "pages"), folder)
-    found = captures(read_records(archives, folder))
+    read_records(archives, folder).write.parquet(f"{folder}/records")
+    found = captures(spark.read.parquet(f"{folder}/records"))
     return found.select(
         F.expr("try_cast(metadata['page-id'] as long)").alias("page_id"), "response.payload_bytes", "response.payload_digest",
         F.col("response.type").alias("record_type"), F.expr("try_cast(metadata['refers-to-page'] as long)").alias("refers_to"),
