@@ -3,7 +3,7 @@
 Every 50-byte string has an anchor, the 20 bytes in it with the least hash, and so equal strings
 share an anchor wherever they are. Anchors of more than one document are found from hashes
 alone. Around those, documents are cut into segments (consecutive strings with one anchor), and
-segments with one anchor meet in one task. There the collection's Burrows-Wheeler transform is
+distinct segments with one anchor meet in one task. There the collection's Burrows-Wheeler transform is
 built column by column: each round inserts one symbol of every segment, at the rank that the
 last one implies. That leaves equal strings next to each other, and the smallest document among
 them keeps its copy.
@@ -38,7 +38,7 @@ def anchored_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     mixed = [_BYTES[data]]
     for k in range(4):  # of 2, 4, 8 and 16 bytes
         mixed.append(mixed[k][: -(1 << k)] * _ODD[k] + mixed[k][1 << k :])
-    whole = mixed[4][:-4] * _ODD[4] + mixed[2][16:]
+    whole = mixed[4][: 16 - ANCHOR] * _ODD[4] + mixed[4][ANCHOR - 16 :]
     whole ^= whole >> np.uint64(29)
     whole *= _ODD[0]
     least = whole >> np.uint64(24) << np.uint64(24) | np.arange(len(whole), dtype=np.uint64)
@@ -173,8 +173,8 @@ def earliest(segments: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     return np.split(least[by_start], np.cumsum([len(x) - LENGTH + 1 for x in segments])[:-1])
 
 
-def repeated_spans(docs: DataFrame, anchors: DataFrame) -> DataFrame:
-    """(doc_id, hash, start, end) of bytes that a smaller document's strings cover."""
+def shared_segments(docs: DataFrame, anchors: DataFrame) -> DataFrame:
+    """(anchor, doc_id, hash, start, segment): the bytes around each anchor that other documents have too."""
 
     def cut(batches):
         for found, data in chunks(batches, "doc_id", "hash", "anchors"):
@@ -190,28 +190,52 @@ def repeated_spans(docs: DataFrame, anchors: DataFrame) -> DataFrame:
                 texts = [whole[i : j + LENGTH] for i, j in zip(a.tolist(), b.tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(anchor[at : at + 20_000]), pa.array(ids[p, 0]), pa.array(ids[p, 1]), pa.array(a + offset[p]), pa.array(texts, pa.binary())], ["anchor", "doc_id", "hash", "start", "segment"])
 
+    return docs.join(anchors, ["doc_id", "hash"]).mapInArrow(cut, "anchor long, doc_id long, hash long, start long, segment binary")
+
+
+def earliest_holders(distinct: DataFrame) -> DataFrame:
+    """(segment, least, first, last): the smallest document with the strings that start there.
+
+    ``distinct`` has each segment once, with its anchor and the smallest and largest document that
+    holds it. Starts whose strings no smaller document has than any holder's are left out. A
+    segment that is alone with its anchor needs no sorting.
+    """
+    names = ["segment", "least", "first", "last"]
+
     def compare(batches):
-        held, distinct, now, out = [], {}, None, []
-        for row in chain(rows(batches, "anchor", "segment", "doc_id", "hash", "start"), [None]):
-            if held and (row is None or row[0] != now and len(distinct) >= COLLECTION):
-                segments = list(distinct)
-                least = dict(zip(segments, earliest(segments, np.fromiter(distinct.values(), np.int64, len(segments)))))
-                for segment, doc, text, start in held:
-                    earlier = np.flatnonzero(least[segment] < doc)
-                    if len(earlier):
-                        breaks = np.flatnonzero(np.diff(earlier) > LENGTH)
-                        out += [(doc, text, start + int(a), start + int(b) + LENGTH) for a, b in zip(earlier[[0, *(breaks + 1)]], earlier[[*breaks, -1]])]
-                held, distinct = [], {}
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["doc_id", "hash", "start", "end"])
-                    out = []
+        group, several, out = [], [], []
+        for row in chain(rows(batches, "anchor", "segment", "smallest", "largest"), [None]):
+            if group and (row is None or row[0] != group[0][0]):
+                if len(group) > 1:
+                    several += group
+                elif group[0][2] < group[0][3]:
+                    out.append((group[0][1], group[0][2], 0, len(group[0][1]) - LENGTH))
+                group = []
+            if several and (row is None or len(several) >= COLLECTION):
+                for (_, segment, _, largest), least in zip(several, earliest([x[1] for x in several], np.array([x[2] for x in several]))):
+                    cuts = [0, *(np.flatnonzero(np.diff(least)) + 1).tolist(), len(least)]
+                    out += [(segment, int(least[a]), a, b - 1) for a, b in zip(cuts, cuts[1:]) if least[a] < largest]
+                several = []
+            if out and (row is None or len(out) >= 20_000):
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), (pa.binary(), *[pa.int64()] * 3))], names)
+                out = []
             if row:
-                now, segment, doc = row[:3]
-                held.append((segment, doc, *row[3:]))
-                distinct[segment] = min(doc, distinct.get(segment, doc))
+                group.append(row)
 
-    segments = docs.join(anchors, ["doc_id", "hash"]).mapInArrow(cut, "anchor long, doc_id long, hash long, start long, segment binary")
-    return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "doc_id long, hash long, start long, end long")
+    return distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "segment binary, least long, first long, last long")
+
+
+def repeated_spans(segments: DataFrame) -> DataFrame:
+    """(doc_id, hash, start, end) of bytes that a smaller document's strings cover.
+
+    Copies of a segment are merged before they meet, and its holders then look up the answer by
+    128 bits of hash, so a passage that very many documents share is spread over tasks.
+    """
+    code = [F.xxhash64("segment").alias("code"), F.xxhash64(F.lit(1), "segment").alias("more")]
+    distinct = segments.groupBy("anchor", "segment").agg(F.min("doc_id").alias("smallest"), F.max("doc_id").alias("largest"))
+    holders = earliest_holders(distinct).select(*code, "least", "first", "last")
+    found = segments.select(*code, "doc_id", "hash", "start").join(holders.hint("merge"), ["code", "more"]).where("least < doc_id")
+    return found.select("doc_id", "hash", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + LENGTH).alias("end"))
 
 
 def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
@@ -221,10 +245,12 @@ def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
     text is empty; a null doc_id counts as larger than all others. Rows that share a doc_id don't
     affect each other. Returns doc_id, n_bytes, n_removed, n_spans and the bytes ``kept``.
     """
+    spark = docs.sparkSession
     known = docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), F.xxhash64("text").alias("hash"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shared_anchors(known, size // (TASK_ANCHORS * 15) + 1).write.parquet(f"{folder}/anchors")
-    spans = repeated_spans(known, docs.sparkSession.read.parquet(f"{folder}/anchors")).groupBy("doc_id", "hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    shared_segments(known, spark.read.parquet(f"{folder}/anchors")).write.option("compression", "zstd").parquet(f"{folder}/segments")
+    spans = repeated_spans(spark.read.parquet(f"{folder}/segments")).groupBy("doc_id", "hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(texts):
         out = []
