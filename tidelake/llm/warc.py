@@ -137,7 +137,9 @@ def read_records(archives: DataFrame, folder: str, with_payload: bool = False) -
             if found:
                 yield batch(found)
 
-    return archives.select("file").repartition("file").mapInArrow(read, RECORD)
+    # By number: a name is short and its archive is not, so the partitions mustn't be merged.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.select("file").repartition(tasks, "file").mapInArrow(read, RECORD)
 
 
 def captures(records: DataFrame) -> DataFrame:
