@@ -125,18 +125,25 @@ class BlockCoder:
         return out, [None if z else int(x) for z, x in zip(null, doc_ids)], lengths
 
 
+def packed_kind(vocabulary: int) -> str:
+    """The narrowest integers that hold every id, for the plain ids of ``encoded``."""
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
+
+
 def token_counts(encoded: DataFrame, vocabulary: int) -> np.ndarray:
     """How often each token occurs in all documents; what reaches the driver is the vocabulary's size."""
 
+    kind = packed_kind(vocabulary)
+
     def count(batches):
         total = np.zeros(vocabulary, np.int64)
         waiting = []
         for (ids,) in rows(batches, "ids"):
             waiting.append(ids)
             if len(waiting) == 256:
-                total += np.bincount(np.frombuffer(b"".join(waiting), "<u4"), minlength=vocabulary)
+                total += np.bincount(np.frombuffer(b"".join(waiting), kind), minlength=vocabulary)
                 waiting = []
-        total += np.bincount(np.frombuffer(b"".join(waiting), "<u4"), minlength=vocabulary)
+        total += np.bincount(np.frombuffer(b"".join(waiting), kind), minlength=vocabulary)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["token", "n"])
 
@@ -154,10 +161,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     An empty table gives an empty index.
     """
     tokenizer, spark = tokenizer_path(tokenizer), docs.sparkSession
+    vocabulary = shared_encoder(tokenizer).vocabulary
+    kind = packed_kind(vocabulary)
     hashed = docs.select("doc_id", F.xxhash64("text").alias("hash"), "text")
-    with_text_column(hashed, ["doc_id", "hash"], "ids", "binary", lambda: lambda texts: [shared_encoder(tokenizer).encode(x).tobytes() for x in texts]).write.option("compression", "zstd").parquet(f"{folder}/encoded")
+    with_text_column(hashed, ["doc_id", "hash"], "ids", "binary", lambda: lambda texts: [shared_encoder(tokenizer).encode(x).astype(kind).tobytes() for x in texts]).write.option("compression", "zstd").parquet(f"{folder}/encoded")
     encoded = spark.read.parquet(f"{folder}/encoded")
-    table = quantise(token_counts(encoded, shared_encoder(tokenizer).vocabulary))
+    table = quantise(token_counts(encoded, vocabulary))
     shared = spark.sparkContext.broadcast(table)
 
     def write(batches):
@@ -169,7 +178,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         with store.open_output_stream(f"{base}/{name}") as out:
             for doc_id, packed in chain(rows(batches, "doc_id", "ids"), [(None, None)]):
                 if packed is not None:
-                    ids.append(np.frombuffer(packed, "<u4"))
+                    ids.append(np.frombuffer(packed, kind))
                     doc_ids.append(doc_id)
                     waiting += len(ids[-1])
                 if ids and (waiting >= BLOCK_TOKENS or packed is None):
