@@ -7,11 +7,14 @@ archive at a time, never a whole collection through the driver.
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
+import shutil
 import time
 import urllib.parse
 import urllib.request
 import zipfile
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +22,9 @@ from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, St
 
 from ..functions.storage import open_store
 
+#: Members are passed on once they take this much memory.
+BATCH_BYTES = 16_000_000
+
 MEMBER_SCHEMA = StructType(
     [
         StructField("fetch_id", LongType()),
@@ -36,28 +42,34 @@ def is_unsafe_name(name: str) -> bool:
     return name.startswith("/") or ".." in name.split("/")
 
 
-def _expand(batches):
+def _members(batches):
     for batch in batches:
-        cols = {k: [] for k in MEMBER_SCHEMA.fieldNames()}
-        for fid, ordinal, ref, data in zip(
-            batch.column("fetch_id").to_pylist(), batch.column("ordinal").to_pylist(),
-            batch.column("ref").to_pylist(), batch.column("content").to_pylist(),
-        ):
+        for row in range(batch.num_rows):
+            fid, ordinal, ref, data = (c[row].as_py() for c in batch.columns)
             try:
                 with zipfile.ZipFile(io.BytesIO(data or b"")) as zf:
                     for info in zf.infolist():
-                        if info.is_dir():
-                            continue
-                        body = zf.read(info)
-                        for k, v in zip(cols, [fid, ordinal, ref, info.filename, body, is_unsafe_name(info.filename)]):
-                            cols[k].append(v)
-            except zipfile.BadZipFile as err:
+                        if not info.is_dir():
+                            yield fid, ordinal, ref, info.filename, zf.read(info), is_unsafe_name(info.filename)
+            except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError) as err:
                 raise ValueError(f"corrupt archive of dataset {ref}: {err}") from None
-        yield pa.RecordBatch.from_pydict(
-            cols,
-            schema=pa.schema([("fetch_id", pa.int64()), ("ordinal", pa.int32()), ("ref", pa.string()),
-                              ("member", pa.string()), ("content", pa.binary()), ("unsafe", pa.bool_())]),
-        )
+
+
+def _expand(batches):
+    kinds = [pa.int64(), pa.int32(), pa.string(), pa.string(), pa.binary(), pa.bool_()]
+
+    def batch(found):
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], MEMBER_SCHEMA.fieldNames())
+
+    found, held = [], 0
+    for member in _members(batches):
+        found.append(member)
+        held += len(member[4]) + 200
+        if held > BATCH_BYTES:
+            yield batch(found)
+            found, held = [], 0
+    if found:
+        yield batch(found)
 
 
 def unzip_archives(archives: DataFrame) -> DataFrame:
@@ -69,6 +81,14 @@ def unzip_archives(archives: DataFrame) -> DataFrame:
     return archives.select("fetch_id", "ordinal", "ref", "content").mapInArrow(_expand, MEMBER_SCHEMA)
 
 
+def expand_and_report(archives: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Expand ``archives`` once into ``folder``; returns all members, and ``ref, member`` of the unsafe ones."""
+    unzip_archives(archives).write.parquet(f"{folder}/members")
+    members = archives.sparkSession.read.parquet(f"{folder}/members")
+    members.where("unsafe").select("ref", "member").distinct().write.parquet(f"{folder}/unsafe")
+    return members, archives.sparkSession.read.parquet(f"{folder}/unsafe")
+
+
 FETCH_SCHEMA = StructType(
     [
         StructField("ordinal", IntegerType()),
@@ -87,19 +107,18 @@ def _download(base_url: str, staging: str, attempts: int, pause: float):
             cols = {k: [] for k in FETCH_SCHEMA.fieldNames()}
             for ordinal, ref in zip(batch.column("ordinal").to_pylist(), batch.column("ref").to_pylist()):
                 url = base_url.rstrip("/") + "/" + urllib.parse.quote(ref) + ".zip"
+                name = f"{ordinal:06d}-{ref.replace('/', '__')}.zip"
                 for attempt in range(1, attempts + 1):
                     try:
-                        with urllib.request.urlopen(url, timeout=60) as resp:
-                            data = resp.read()
+                        with urllib.request.urlopen(url, timeout=60) as resp, filesystem.open_output_stream(posixpath.join(root, name)) as f:
+                            shutil.copyfileobj(resp, f, 1 << 20)
+                            length = f.tell()
                         break
                     except Exception as err:
                         if attempt == attempts:
                             raise RuntimeError(f"download of dataset {ref} failed: {err}") from None
                         time.sleep(pause * attempt)
-                name = f"{ordinal:06d}-{ref.replace('/', '__')}.zip"
-                with filesystem.open_output_stream(posixpath.join(root, name)) as f:
-                    f.write(data)
-                for k, v in zip(cols, [ordinal, ref, posixpath.join(staging, name), len(data)]):
+                for k, v in zip(cols, [ordinal, ref, posixpath.join(staging, name), length]):
                     cols[k].append(v)
             yield pa.RecordBatch.from_pydict(
                 cols, schema=pa.schema([("ordinal", pa.int32()), ("ref", pa.string()),

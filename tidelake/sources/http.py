@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 import urllib.error
 import urllib.request
 
@@ -23,7 +24,8 @@ RESPONSE_SCHEMA = StructType(
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 
 
-def _get(url: str, timeout: float) -> tuple[int, str]:
+def get(url: str, timeout: float) -> tuple[int, str]:
+    """Status and body of one call; status 0 if the endpoint can't be reached."""
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             return getattr(resp, "status", None) or 200, resp.read().decode("utf-8", errors="replace")
@@ -34,13 +36,14 @@ def _get(url: str, timeout: float) -> tuple[int, str]:
 
 
 def fetch_responses(
-    requests: DataFrame, attempts: int = 3, pause: float = 0.5, timeout: float = 30.0, partitions: int | None = None
+    requests: DataFrame, attempts: int = 3, pause: float = 0.5, timeout: float = 30.0, partitions: int | None = None,
+    fetch: Callable[[str, float], tuple[int, str]] = get,
 ) -> DataFrame:
     """GET each ``url`` of ``request_id, url`` rows; keep the final status and body.
 
     Throttled, failing or unreachable calls (status 0) are retried up to ``attempts``
     times with a growing pause. ``partitions`` sets how many tasks call the endpoint at
-    once. Bodies are never logged. Evaluate once and store the result: each evaluation
+    once, and ``fetch`` makes one call, given url and timeout. Bodies are never logged. Evaluate once and store the result: each evaluation
     calls the endpoint again.
     """
 
@@ -49,7 +52,7 @@ def fetch_responses(
             ids, codes, bodies, tries = [], [], [], []
             for rid, url in zip(batch.column("request_id").to_pylist(), batch.column("url").to_pylist()):
                 for attempt in range(1, attempts + 1):
-                    code, body = _get(url, timeout)
+                    code, body = fetch(url, timeout)
                     if code not in RETRY_STATUSES and code != 0:
                         break
                     if attempt < attempts:
