@@ -283,9 +283,10 @@ def promote_files(spark: SparkSession, bronze_root: str, silver_root: str, manif
     The silver listing (the destination) decides what is present; objects already in
     silver are left alone even when their bytes differ. Returns the copy manifest.
     """
-    from ..sources.files import list_objects, scan_files
+    from ..sources.files import list_objects, scan_files, with_content
 
     bronze = scan_files(spark, bronze_root).where(is_top_level_csv("name"))
-    present = list_objects(spark, silver_root).select("name")
-    todo = new_files(bronze, present, on="name").select("name", "content")
-    return land_and_record(todo, silver_root, manifest)
+    # A listing's size is unknown when the join is planned, so it must not be broadcast.
+    present = list_objects(spark, silver_root).select("name").hint("merge")
+    todo = with_content(new_files(bronze, present, on="name"), bronze_root)
+    return land_and_record(todo.select("name", "content"), silver_root, manifest)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ..functions.columns import file_basename
+from ..functions.storage import open_store
 
-BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+#: What the names of files start with while they are being landed.
+UNFINISHED = ".landing-"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -17,39 +18,56 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
 
 
-def scan_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
-    """Top-level files of ``root`` matching ``glob`` (case-sensitive), with their bytes.
+def _listing(spark: SparkSession, root: str, nested: bool) -> DataFrame:
+    """``name`` (relative to ``root``) and ``size_bytes`` of all files, whatever their names start with."""
 
-    Returns ``name, path, length, content``. Spark's file source skips names starting
-    with '_' or '.', and ``content`` is read only if selected.
+    def run(batches):
+        from pyarrow import fs
+
+        store, base = open_store(root)
+        base = base.rstrip("/")
+        folders = [base] if sum(batch.num_rows for batch in batches) else []
+        while folders:
+            found = store.get_file_info(fs.FileSelector(folders.pop(), allow_not_found=True))
+            if nested:
+                folders += [x.path for x in found if x.type == fs.FileType.Directory]
+            files = [x for x in found if x.type == fs.FileType.File and not x.base_name.startswith(UNFINISHED)]
+            for at in range(0, len(files), 10_000):
+                part = files[at : at + 10_000]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x.path[len(base) + 1 :] for x in part]), pa.array([x.size for x in part], pa.int64())], ["name", "size_bytes"]
+                )
+
+    return spark.range(0, 1, numPartitions=1).mapInArrow(run, "name string, size_bytes long")
+
+
+def with_content(files: DataFrame, root: str) -> DataFrame:
+    """Add the bytes of each file as ``content`` to ``name, length``, one file in memory at a time."""
+
+    def run(batches):
+        store, base = open_store(root)
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1)
+                with store.open_input_stream(f"{base.rstrip('/')}/{row.column(0)[0].as_py()}", compression=None) as f:
+                    yield pa.RecordBatch.from_arrays([*row.columns, pa.array([f.read()], pa.binary())], ["name", "length", "content"])
+
+    # By number: a name is short and its file is not, so the partitions mustn't be merged.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("name", "length").repartition(tasks, "name").mapInArrow(run, "name string, length long, content binary")
+
+
+def scan_files(spark: SparkSession, root: str, pattern: str = r"\.csv$") -> DataFrame:
+    """``name, length`` of the files directly in ``root`` whose names match ``pattern`` (case-sensitive).
+
+    ``with_content`` adds the bytes of those that are wanted.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "false")
-        .load(root)
-    )
-    return files.select(file_basename("path").alias("name"), "path", "length", "content")
+    return _listing(spark, root, False).where(F.col("name").rlike(pattern)).withColumnRenamed("size_bytes", "length")
 
 
 def list_objects(spark: SparkSession, zone_root: str) -> DataFrame:
-    """Every object under a zone, nested ones included, named relative to the zone.
+    """``name, size_bytes`` of every object under a zone, nested ones included, named relative to it.
 
-    Only paths and sizes are read. A zone that does not exist yet lists nothing.
+    A zone that does not exist yet lists nothing. Files that a landing has not finished are left out.
     """
-    schema = StructType([StructField("name", StringType()), StructField("size_bytes", LongType())])
-    if not path_exists(spark, zone_root):
-        return spark.createDataFrame([], schema)
-    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(zone_root)
-    qualified = (
-        root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString()
-    )
-    objs = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(zone_root)
-        .select("path", "length")
-    )
-    prefix = qualified.rstrip("/") + "/"
-    rel = F.expr(f"substring(path, {len(prefix) + 1})")
-    return objs.select(rel.alias("name"), F.col("length").alias("size_bytes"))
+    return _listing(spark, zone_root, True)
