@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.columns import is_json, is_json_number_equal
 from tidelake.operators.ranking import dense_positions
-from tidelake.plans import ingest, reports
+from tidelake.plans import ingest, reports, updates, users
 from tidelake.streaming.gate import _step
+from tidelake.streaming.updates import late_update_counts, window_counts
 
 
 def test_ranks_are_whole_on_wide_tables(spark, scratch):
@@ -60,3 +61,30 @@ def test_landing_again_skips_every_name(spark, tables_dir, scratch):
 def test_replay_reads_no_file_bytes(spark, tables_dir):
     plan = ingest.named_ingest_replay(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
     assert "fetch_id" in plan and "content" not in plan
+
+
+def test_file_scan_moves_no_bytes(spark, tables_dir):
+    plan = ingest.scan_csv_files(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_merging_again_changes_nothing(spark, tables_dir, scratch):
+    for job, table in ((updates.dataset_latest_update, f"{scratch}/status"), (users.users_upsert_by_username, f"{scratch}/users")):
+        first, second = (job(spark, tables_dir, table).collect() for _ in range(2))
+        assert first and sorted(first, key=str) == sorted(second, key=str)
+
+
+def test_replaced_days_without_rows_are_empty(spark, tables_dir):
+    left = reports.write_partitioned_events(spark, tables_dir, "2024-03-01", "2024-03-02", keep_name="no such event")
+    assert left.where("event_date between '2024-03-01' and '2024-03-02'").count() == 0 and left.count() > 0
+
+
+def test_users_columns_are_not_null(spark, tables_dir):
+    assert not any(f.nullable for f in users.ensure_users_table(spark, tables_dir).schema)
+
+
+def test_open_windows_are_counted(spark, scratch):
+    notices = spark.range(20).select(F.timestamp_seconds(F.col("id") * 1200).alias("updated_ts"))
+    notices.write.parquet(f"{scratch}/in")
+    late_update_counts(spark.readStream.schema(notices.schema).parquet(f"{scratch}/in"), f"{scratch}/out", f"{scratch}/log").awaitTermination()
+    assert window_counts(spark, f"{scratch}/out").agg(F.sum("updates")).first()[0] == 20

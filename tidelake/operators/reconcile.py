@@ -4,12 +4,13 @@ Each response asks for distinct events per name of one property over its own dat
 range. Joining every event to every response whose range covers it would multiply the
 event log by the number of overlapping responses. Instead:
 
-* an event whose deliveries all fall on one day (nearly all) is counted once per
-  (property, name, day); a running sum over days then answers any range as
-  ``sum(.. end) - sum(.. start - 1)``, looked up by placing each range end among the
-  day rows of its (property, name) and taking the running sum there;
-* the rare event whose deliveries fall on several days is matched to ranges directly,
-  so it still counts once per response.
+* each event counts once on every day that it was delivered, per (property, name, day);
+  a running sum over days then answers any range as ``sum(.. end) - sum(.. start - 1)``;
+* an event delivered on several days of a range must count once there, so each later day
+  whose previous one lies in the range too is taken off again. Those are counted per pair
+  of days, so what meets the ranges is bounded by the calendar, not by the events.
+
+Ranges that several responses ask for are answered once.
 """
 
 from __future__ import annotations
@@ -38,57 +39,35 @@ def reconcile_reports(responses: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.sum("total_events").alias("reported"))
     )
 
-    days = events.select(
-        "property_id", "event_name", "event_id", event_date("event_ts").alias("_d")
-    ).distinct()
-    per_event = days.groupBy("property_id", "event_name", "event_id").agg(
-        F.count(F.lit(1)).alias("_days"), F.min("_d").alias("_d")
+    keys = ["property_id", "event_name"]
+    asked = ranges.select("property_id", "_start", "_end").distinct()
+    days = F.sort_array(F.collect_set(event_date("event_ts")))
+    visits = (
+        events.groupBy(*keys, "event_id").agg(days.alias("_days"))
+        .select(*keys, F.explode(F.transform("_days", lambda d, i: F.struct(d.alias("_d"), F.get("_days", i - 1).alias("_before")))).alias("_v"))
+        .groupBy(*keys, "_v._d", "_v._before").agg(F.count(F.lit(1)).alias("_c"))
     )
-    single = per_event.where(F.col("_days") == 1)
-    daily = single.groupBy("property_id", "event_name", "_d").agg(F.count(F.lit(1)).alias("_c"))
-
-    names = days.select("property_id", "event_name").distinct()
-    asks = ranges.join(names, "property_id")
-    points = asks.select(
-        "property_id", "event_name", "response_id",
-        F.explode(
-            F.array(
-                F.struct(F.col("_end").alias("_d"), F.lit(1).alias("_sign")),
-                F.struct(F.date_sub("_start", 1).alias("_d"), F.lit(-1).alias("_sign")),
-            )
-        ).alias("_p"),
-    ).select("property_id", "event_name", "response_id", "_p._d", "_p._sign")
 
-    stream = daily.select(
-        "property_id", "event_name", "_d", F.lit(0).alias("_kind"), "_c",
-        F.lit(None).cast("bigint").alias("response_id"), F.lit(0).alias("_sign"),
-    ).unionByName(
-        points.select(
-            "property_id", "event_name", "_d", F.lit(1).alias("_kind"), F.lit(0).cast("bigint").alias("_c"),
-            "response_id", "_sign",
-        )
-    )
-    w = Window.partitionBy("property_id", "event_name").orderBy("_d", "_kind").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    running = stream.withColumn("_run", F.sum("_c").over(w)).where(F.col("_kind") == 1)
-    observed_single = running.groupBy("response_id", "event_name").agg(
-        F.sum(F.col("_sign") * F.col("_run")).alias("_obs")
+    edges = F.array(
+        F.struct(F.col("_end").alias("_d"), F.lit(1).alias("_sign")),
+        F.struct(F.date_sub("_start", 1).alias("_d"), F.lit(-1).alias("_sign")),
     )
+    points = asked.select("*", F.explode(edges).alias("_p")).select("property_id", "_start", "_end", "_p.*")
+    looked_up = visits.select(*keys).distinct().join(points.select("property_id", "_d").distinct(), "property_id")
+    daily = visits.select(*keys, "_d", "_c").unionByName(looked_up.withColumn("_c", F.lit(0).cast("bigint")))
+    so_far = Window.partitionBy(*keys).orderBy("_d")
+    running = daily.groupBy(*keys, "_d").agg(F.sum("_c").alias("_c")).withColumn("_run", F.sum("_c").over(so_far))
+    visited = points.join(running, ["property_id", "_d"]).withColumn("_n", F.col("_sign") * F.col("_run"))
 
-    multi = per_event.where(F.col("_days") > 1).select("property_id", "event_name", "event_id")
-    multi_days = days.join(multi, ["property_id", "event_name", "event_id"], "left_semi")
-    observed_multi = (
-        multi_days.join(ranges, "property_id")
-        .where(F.col("_d").between(F.col("_start"), F.col("_end")))
-        .groupBy("response_id", "event_name")
-        .agg(F.count_distinct("event_id").alias("_obs"))
-    )
+    again = visits.where(F.col("_before").isNotNull()).join(asked, "property_id")
+    again = again.where((F.col("_before") >= F.col("_start")) & (F.col("_d") <= F.col("_end"))).withColumn("_n", -F.col("_c"))
+
+    answer = ["property_id", "_start", "_end", "event_name", "_n"]
     observed = (
-        observed_single.unionByName(observed_multi)
-        .groupBy("response_id", "event_name")
-        .agg(F.sum("_obs").alias("observed"))
+        visited.select(*answer).unionByName(again.select(*answer))
+        .groupBy(*answer[:-1]).agg(F.sum("_n").alias("observed"))
         .where(F.col("observed") > 0)
+        .join(ranges, ["property_id", "_start", "_end"])
     )
 
     o = observed.select(F.col("response_id").alias("_or"), F.col("event_name").alias("_on"), "observed")

@@ -7,7 +7,7 @@ lower-case ``.csv`` members that are not dot files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import file_basename, is_top_level_csv
@@ -33,10 +33,24 @@ from ..sinks.files import land_and_record
 MEMBER_KEY = ["fetch_id", "ordinal", "member"]
 
 
+def _place() -> Column:
+    """Where a row lies in its table, so that its bytes can be fetched later."""
+    return F.struct("_metadata.file_path", "_metadata.row_index").alias("_at")
+
+
 def members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive members, one row per (fetch_id, ordinal, member)."""
+    """Archive members with length and MD5 taken where they are read, but not their bytes."""
     ensure_utc(spark)
-    return read_table(spark, tables_dir, "archive_members").dropDuplicates(MEMBER_KEY)
+    return read_table(spark, tables_dir, "archive_members").select(
+        *MEMBER_KEY, "ref", "fetched_ts",
+        F.octet_length("content").cast("bigint").alias("length"), F.md5("content").alias("md5"), _place(),
+    )
+
+
+def with_bytes(files: DataFrame, tables_dir: str) -> DataFrame:
+    """Add ``content`` to chosen rows of ``members``; no other file's bytes pass the join."""
+    held = read_table(files.sparkSession, tables_dir, "archive_members").select(_place(), "content")
+    return files.join(held, "_at").drop("_at")
 
 
 def member_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +67,7 @@ def bronze_names(spark: SparkSession, tables_dir: str, zone: str = "bronze") ->
 def scan_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level lower-case CSV members of every expanded archive, with their bytes."""
     am = read_table(spark, tables_dir, "archive_members").where(is_top_level_csv("member"))
-    return am.dropDuplicates(MEMBER_KEY).select(
+    return am.select(
         *MEMBER_KEY, F.octet_length("content").cast("bigint").alias("length"), "content"
     )
 
@@ -83,9 +97,9 @@ def existing_member_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def last_member_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch run and member path, the file from the run's last archive holding it."""
-    m = members(spark, tables_dir).select("fetch_id", "member", "ordinal", "ref", "content")
+    m = members(spark, tables_dir).select("fetch_id", "member", "ordinal", "ref", "_at")
     won = latest_by(m, ["fetch_id", "member"], ["ordinal"], count_as="versions")
-    return won.select("fetch_id", "member", "ordinal", "ref", "content", F.col("versions").cast("int"))
+    return with_bytes(won, tables_dir).select("fetch_id", "member", "ordinal", "ref", "content", F.col("versions").cast("int"))
 
 
 def _status(files: DataFrame, existing: DataFrame, on: str = "name") -> DataFrame:
@@ -95,28 +109,25 @@ def _status(files: DataFrame, existing: DataFrame, on: str = "name") -> DataFram
     ).drop("_existing", "_present")
 
 
-def land_candidates(files: DataFrame, existing: DataFrame, zone_root: str, manifest: str) -> DataFrame:
+def land_candidates(files: DataFrame, tables_dir: str, existing: DataFrame, zone_root: str, manifest: str) -> DataFrame:
     """Land the files whose name is not in ``existing``; return all with their status.
 
-    ``files`` has ``name`` and ``content``. Names in the listing are skipped, and so are
+    ``files`` are rows of ``members`` with a ``name``. Names in the listing are skipped, and so are
     those that the writer finds in ``zone_root``; the manifest says what it did.
     """
     wanted = _status(files, existing)
-    landed = land_and_record(wanted.where(F.col("status") == "landed"), zone_root, manifest)
+    fresh = wanted.where(F.col("status") == "landed").select("name", "_at")
+    landed = land_and_record(with_bytes(fresh, tables_dir), zone_root, manifest)
     done = landed.select("name", F.col("status").alias("_done"))
-    status = wanted.drop("content", "status").join(done, "name", "left")
-    return status.withColumn("status", F.coalesce("_done", F.lit("skipped"))).drop("_done"), landed
+    status = wanted.drop("_at", "status").join(done, "name", "left")
+    return status.withColumn("status", F.coalesce("_done", F.lit("skipped"))).drop("_done")
 
 
 def land_new_files(spark: SparkSession, tables_dir: str, zone_root: str | None = None) -> DataFrame:
     """Copy the newest bytes of each candidate name into bronze unless the name exists."""
     base = work_dir(spark, "land_new_files")
-    newest = newest_per_name(members(spark, tables_dir)).select(
-        "name", "content",
-        F.octet_length("content").cast("bigint").alias("length"),
-        F.md5("content").alias("md5"),
-    )
-    status, _ = land_candidates(newest, bronze_names(spark, tables_dir), zone_root or base + "/bronze", base + "/manifest")
+    newest = newest_per_name(members(spark, tables_dir)).select("name", "length", "md5", "_at")
+    status = land_candidates(newest, tables_dir, bronze_names(spark, tables_dir), zone_root or base + "/bronze", base + "/manifest")
     return status.select("name", "length", "md5", "status")
 
 
@@ -168,8 +179,8 @@ def member_content_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stale_zone_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze objects whose newest fetched bytes under that name differ from the zone's."""
-    newest = newest_per_name(members(spark, tables_dir)).select(
-        F.col("name").alias("_name"), F.md5("content").alias("latest_md5"),
+    newest = newest_per_name(members(spark, tables_dir).drop("length", "_at")).select(
+        F.col("name").alias("_name"), F.col("md5").alias("latest_md5"),
         F.col("ref").alias("latest_ref"), F.col("fetch_id").alias("latest_fetch_id"),
     )
     zo = read_table(spark, tables_dir, "zone_objects").where(F.col("zone") == "bronze")
@@ -212,14 +223,11 @@ def latest_fetch_id(spark: SparkSession, tables_dir: str) -> int:
     return row["m"]["fetch_id"]
 
 
-def ingest_run(run_members: DataFrame, existing: DataFrame, zone_root: str, manifest: str, what: str) -> DataFrame:
+def ingest_run(run_members: DataFrame, tables_dir: str, existing: DataFrame, zone_root: str, manifest: str, what: str) -> DataFrame:
     """Land one run's new candidate files: check safety, pick winners, land, report."""
     fail_on_unsafe(run_members, what)
-    winners = run_winners(run_members).select(
-        "name", "ref", "ordinal", F.octet_length("content").cast("bigint").alias("length"), "content"
-    )
-    status, _ = land_candidates(winners, existing, zone_root, manifest)
-    return status
+    winners = run_winners(run_members.drop("md5")).select("name", "ref", "ordinal", "length", "_at")
+    return land_candidates(winners, tables_dir, existing, zone_root, manifest)
 
 
 def named_ingest(spark: SparkSession, tables_dir: str, fetch_id: int | None = None, zone_root: str | None = None) -> DataFrame:
@@ -235,7 +243,7 @@ def named_ingest(spark: SparkSession, tables_dir: str, fetch_id: int | None = No
     if run.select("fetch_id").limit(1).count() == 0:
         raise ValueError("the run lists no datasets; there is no default dataset")
     base = work_dir(spark, "named_ingest")
-    status = ingest_run(run, bronze_names(spark, tables_dir), zone_root or base + "/bronze", base + "/manifest", f"run {fetch_id}")
+    status = ingest_run(run, tables_dir, bronze_names(spark, tables_dir), zone_root or base + "/bronze", base + "/manifest", f"run {fetch_id}")
     return status.select("name", "ref", "ordinal", "length", "status")
 
 
@@ -256,7 +264,7 @@ def search_ingest(
     arch = latest_archives(members(spark, tables_dir))
     chosen = arch.join(top, arch["ref"] == top["_ref"]).drop("_ref", "ordinal").withColumnRenamed("rank", "ordinal")
     base = work_dir(spark, "search_ingest")
-    status = ingest_run(chosen, bronze_names(spark, tables_dir), zone_root or base + "/bronze", base + "/manifest", "search ingest")
+    status = ingest_run(chosen, tables_dir, bronze_names(spark, tables_dir), zone_root or base + "/bronze", base + "/manifest", "search ingest")
     return status.select("name", "ref", F.col("ordinal").alias("rank"), "length", "status")
 
 

@@ -371,13 +371,18 @@ def write_partitioned_events(
     """Write events partitioned by UTC event date, then overwrite a range of days.
 
     The second write uses dynamic partition overwrite, so only the days it writes are
-    replaced; every other day keeps its original rows.
+    replaced; every other day keeps its original rows. Days of the range that are left
+    without a row lose their folder.
     """
     target = work_dir(spark, "events_by_day") + "/events"
     ev = _events(spark, tables_dir).withColumn("event_date", event_date("event_ts"))
     write_partitioned(ev, target, ["event_date"])
     march = filter_date_range(ev, "event_ts", replace_from, replace_to).where(F.col("event_name") == keep_name)
     write_partitioned(march, target, ["event_date"])
+    old = filter_date_range(ev, "event_ts", replace_from, replace_to).select("event_date").distinct()
+    for (day,) in old.join(march.select("event_date").distinct(), "event_date", "left_anti").collect():
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/event_date={day}")
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
     return spark.read.parquet(target).select(*ev.columns)
 
 

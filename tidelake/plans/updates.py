@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.gate import gate_firings
 from ..session import ensure_utc, read_table, work_dir
-from ..sinks.tables import table_exists
+from ..sinks.tables import merge_once
 from ..sinks.text import append_text
 from ..sources.text import read_text_dataset as read_text
 
@@ -79,30 +79,20 @@ def merge_status(status: DataFrame | None, summary: DataFrame) -> DataFrame:
     )
 
 
-def dataset_latest_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dataset_latest_update(spark: SparkSession, tables_dir: str, status_table: str | None = None) -> DataFrame:
     """Status table of each tenant's datasets, merged from arrival-month batches.
 
-    Each merge rewrites only the status table (one row per tenant and dataset) and
-    records the batch in a log; a batch already in the log is not merged again, so
-    delivering the last batch twice changes nothing.
+    Each merge rewrites only the status table (one row per tenant and dataset). A month that
+    ``status_table`` (a fresh one unless given) holds already is not merged again.
     """
     up = _updates(spark, tables_dir)
     months = [r[0] for r in up.select(F.trunc("arrived_ts", "month")).distinct().orderBy(1).collect()]
-    base = work_dir(spark, "status")
-    status, applied = None, set()
-    for i, m in enumerate(months + months[-1:]):
-        if i == 0 and table_exists(spark, base + "/applied"):
-            applied = {r[0] for r in spark.read.parquet(base + "/applied").collect()}
-        batch_id = m.isoformat()
-        if batch_id in applied:
-            continue
+    target = status_table or work_dir(spark, "status")
+    status = merge_status(None, summarize_notices(up.limit(0)))
+    for m in months:
         begin, end = F.lit(m).cast("timestamp"), F.add_months(F.lit(m), 1).cast("timestamp")
-        batch = up.where((F.col("arrived_ts") >= begin) & (F.col("arrived_ts") < end))
-        path = f"{base}/status-{i}"
-        merge_status(status, summarize_notices(batch)).write.parquet(path)
-        status = spark.read.parquet(path)
-        spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(base + "/applied")
-        applied.add(batch_id)
+        batch = summarize_notices(up.where((F.col("arrived_ts") >= begin) & (F.col("arrived_ts") < end)))
+        status = merge_once(spark, target, str(m), lambda now, batch=batch: merge_status(now, batch))
     return status.select(
         "tenant_id", "dataset", F.col("latest.update_id").alias("update_id"),
         F.col("latest.updated_ts").alias("updated_ts"), F.col("latest.producer").alias("producer"),
