@@ -1,40 +1,46 @@
 """Remove long strings that an earlier document holds already.
 
-Every 50-byte string has an anchor, the 20 bytes in it with the least hash, and so equal strings
-share an anchor wherever they are. Anchors of more than one document are found from hashes
-alone. Around those, documents are cut into segments (consecutive strings with one anchor), and
-distinct segments with one anchor meet in one task. There the collection's Burrows-Wheeler transform is
-built column by column: each round inserts one symbol of every segment, at the rank that the
-last one implies. That leaves equal strings next to each other, and the smallest document among
-them keeps its copy.
+Texts are copied once into sequential files of compressed blocks; after that only hashes and a few
+strings travel. Every 50-byte string has an anchor, the 20 bytes in it with the least hash, so
+equal strings share an anchor wherever they are. A segment is a run of consecutive strings with
+one anchor. Where all segments of an anchor are copies, the smallest document keeps its own.
+Where they differ, one copy of each is sent to the anchor's task. There the collection's
+Burrows-Wheeler transform is built column by column: each round inserts one symbol of every
+segment, at the rank that the last one implies. That leaves equal strings next to each other,
+and the smallest document among them keeps its copy.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.llm.texts import with_text_column
+from tidelake.functions.storage import open_store
 from tidelake.llm.tokens import rows
 from tidelake.session import read_table, work_dir
 
 LENGTH, ANCHOR = 50, 20
-#: Bytes that are searched for anchors at once, anchors that meet in one task, segments sorted together.
-CHUNK, TASK_ANCHORS, COLLECTION = 250_000, 2_000_000, 4096
+#: Bytes of texts in a block and of those searched for anchors at once, anchors that meet in one task, segments sorted together.
+BLOCK, CHUNK, TASK_ANCHORS, COLLECTION = 4_000_000, 250_000, 2_000_000, 4096
 LAST = (1 << 63) - 1
+INDEX = "block long, file string, offset long, length long, size long"
+COMPARED = "block long, codes binary, leasts binary, anchor long, code long, least long, most long, send boolean"
+LEFT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+ARROW = {"int": pa.int32(), "long": pa.int64(), "string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_()}
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
 _BYTES = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64)
 
 
-def anchored_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last start of each run of strings with one anchor, and the anchor's 40-bit hash."""
+def anchored_runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First and last start of each run of strings with one anchor, the anchor's 40-bit hash, and hashes of all 16 bytes."""
     if len(data) < LENGTH:
-        return (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.int64),) * 4
     mixed = [_BYTES[data]]
     for k in range(4):  # of 2, 4, 8 and 16 bytes
         mixed.append(mixed[k][: -(1 << k)] * _ODD[k] + mixed[k][1 << k :])
@@ -47,27 +53,13 @@ def anchored_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         least, span = np.minimum(least[:-span], least[span:]), 2 * span
     least = np.minimum(least[: len(least) - width + span], least[width - span :])
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    return first, np.append(first[1:], len(least)) - 1, (least[first] >> np.uint64(24)).astype(np.int64)
-
-
-def chunks(batches, *columns: str):
-    """Texts joined to about ``CHUNK`` bytes: per piece its row, its offset in the text and its end, and the bytes."""
-    found, size = [], 0
-    for row in chain(rows(batches, *columns, "text"), [None]):
-        text = (row[-1] or "").encode() if row else b""
-        for at in range(0, max(1, len(text) - LENGTH + 1), CHUNK):
-            if size and (row is None or size + len(text) > 2 * CHUNK):
-                yield found, np.frombuffer(b"".join(x[2] for x in found), np.uint8)
-                found, size = [], 0
-            if row:
-                found.append((row[:-1], at, text[at : at + CHUNK + LENGTH - 1]))
-                size += len(found[-1][2])
+    return first, np.append(first[1:], len(least)) - 1, (least[first] >> np.uint64(24)).astype(np.int64), mixed[4]
 
 
 def runs_by_piece(found: list, data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of strings that lie within one piece: piece, first and last start, and anchor."""
+    """Runs of strings that lie within one piece: piece, first and last start, anchor, and a hash of the segment."""
     ends = np.cumsum([len(x[2]) for x in found])
-    first, last, anchor = anchored_runs(data)
+    first, last, anchor, sixteen = anchored_runs(data)
     piece = np.searchsorted(ends, first, "right")
     cuts = piece != np.searchsorted(ends, last, "right")
     if cuts.any():  # a run goes on in the next piece: it is cut there
@@ -76,52 +68,182 @@ def runs_by_piece(found: list, data: np.ndarray) -> tuple[np.ndarray, ...]:
         piece, first, last, anchor = (np.concatenate([x, y]) for x, y in zip((piece, first, last, anchor), extra))
     last = np.minimum(last, ends[piece] - LENGTH)
     good = last >= first
-    return piece[good], first[good], last[good], anchor[good]
-
-
-def shared_anchors(docs: DataFrame, tasks: int) -> DataFrame:
-    """(doc_id, hash, anchors): per document, the low 32 bits of anchors that other documents have too."""
-
-    def collect(batches):
-        for found, data in chunks(batches, "doc_id", "hash"):
-            piece, _, _, anchor = runs_by_piece(found, data)
-            both = np.unique(anchor << 23 | piece) if len(found) < 1 << 23 else None
-            anchor, piece = both >> 23, (both & ((1 << 23) - 1)).astype("<u4")
-            task = (anchor >> 8) % tasks
-            ids = np.array([x[0] for x in found], "<i8").tobytes()
-            order = np.argsort(task, kind="stable")
-            cuts = np.searchsorted(task[order], np.arange(tasks + 1))
-            low = anchor.astype("<u4")
-            made = [(t, ids, low[part].tobytes(), piece[part].tobytes()) for t in range(tasks) if len(part := order[cuts[t] : cuts[t + 1]])]
-            if made:
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*made), (pa.int32(), *[pa.binary()] * 3))], ["task", "ids", "anchors", "owners"])
+    piece, first, last, anchor = piece[good], first[good], last[good], anchor[good]
+    code = (last - first).astype(np.uint64)
+    for at in (first, first + 16, first + 32, last + 18, last + 34):  # these 16 bytes cover the segment
+        code = (code + sixteen[at.astype(np.int64)]) * _ODD[1]
+        code ^= code >> np.uint64(31)
+    return piece, first, last, anchor, code.astype(np.int64)
+
+
+def runs_of(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """All runs of the texts: text, first and last start in it, anchor, and a hash of the segment."""
+    out, found, size = [], [], 0
+    pieces = ((i, at, text[at : at + CHUNK + LENGTH - 1]) for i, text in enumerate(texts) for at in range(0, len(text) - LENGTH + 1, CHUNK))
+    for piece in chain(pieces, [None]):
+        if piece:
+            found.append(piece)
+            size += len(piece[2])
+        if found and (piece is None or size >= CHUNK):
+            which, first, last, anchor, code = runs_by_piece(found, np.frombuffer(b"".join(x[2] for x in found), np.uint8))
+            text, at = np.array([x[:2] for x in found]).T
+            move = (at - np.cumsum([0, *(len(x[2]) for x in found[:-1])]))[which]
+            out.append((text[which], first + move, last + move, anchor, code))
+            found, size = [], 0
+    return tuple(map(np.concatenate, zip(*out))) if out else (np.zeros(0, np.int64),) * 5
+
+
+def store_texts(docs: DataFrame, folder: str) -> None:
+    """Write (doc_id, text) to files of compressed blocks in ``folder``, and an index of the blocks."""
+
+    def write(batches):
+        store, base = open_store(f"{folder}/texts")
+        store.create_dir(base, recursive=True)
+        name, found, ids, texts, size, offset = uuid.uuid4().hex, [], [], [], 0, 0
+        with store.open_output_stream(f"{base}/{name}") as out:
+            for row in chain(rows(batches, "doc_id", "text"), [None]):
+                if row:
+                    ids.append(row[0])
+                    texts.append((row[1] or "").encode())
+                    size += len(texts[-1]) + 16
+                if ids and (row is None or size >= BLOCK):
+                    data = zstandard.ZstdCompressor().compress(b"".join([np.array([len(ids), *ids, *map(len, texts)], "<i8").tobytes(), *texts]))
+                    out.write(data)
+                    found.append((uuid.uuid4().int >> 65, name, offset, len(data), size))
+                    ids, texts, size, offset = [], [], 0, offset + len(data)
+        if found:
+            yield batch(found, INDEX)
+
+    docs.mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
+
+
+def batch(found: list[tuple], schema: str) -> pa.RecordBatch:
+    """Rows or, from a tuple of arrays, columns as an Arrow batch of the Spark ``schema``."""
+    names, kinds = zip(*(x.split() for x in schema.split(", ")))
+    columns = found if isinstance(found, tuple) else zip(*found)
+    return pa.RecordBatch.from_arrays([pa.array(c, ARROW[k]) for c, k in zip(columns, kinds)], names)
+
+
+def over_texts(index: DataFrame, folder: str, compute, schema: str, *more: str) -> DataFrame:
+    """The batches that ``compute`` makes of each block: its number, document ids, texts and columns ``more``."""
+
+    def run(batches):
+        store, base = open_store(f"{folder}/texts")
+        for block, file, offset, length, *values in rows(batches, "block", "file", "offset", "length", *more):
+            with store.open_input_file(f"{base}/{file}") as f:
+                f.seek(offset)
+                data = zstandard.ZstdDecompressor().decompress(f.read(length))
+            n = int.from_bytes(data[:8], "little")
+            head = np.frombuffer(data, "<i8", 2 * n + 1)
+            ends = (16 * n + 8 + np.cumsum(head[n + 1 :])).tolist()
+            yield from compute(block, head[1 : n + 1], [data[a:b] for a, b in zip([16 * n + 8, *ends], ends)], *values)
+
+    return index.select("block", "file", "offset", "length", *more).repartition(spread(index.sparkSession, folder)).mapInArrow(run, schema)
+
+
+def spread(spark: SparkSession, folder: str) -> int:
+    """Tasks for work on all blocks: a few for each core, and at most 16 blocks in one."""
+    blocks = spark.read.parquet(f"{folder}/index").count()
+    return max(1, min(blocks, max(3 * spark.sparkContext.defaultParallelism, blocks // 16)))
+
+
+def dealt(task: np.ndarray, tasks: int, block: int, *columns: np.ndarray):
+    """Columns cut up by task, as rows (task, block, bytes of each column)."""
+    order = np.argsort(task, kind="stable")
+    cuts = np.searchsorted(task[order], np.arange(tasks + 1))
+    return [(t, block, *(c[part].tobytes() for c in columns)) for t in range(tasks) if len(part := order[cuts[t] : cuts[t + 1]])]
+
+
+def gathered(batches, *kinds: str) -> tuple[list[int], np.ndarray, list[np.ndarray]]:
+    """What ``dealt`` sent to one partition: block of each row, row and task of each entry, and the columns."""
+    blocks, columns = [], [[] for _ in range(len(kinds) + 2)]
+    for task, block, *packed in rows(batches, "task", "block", *(f"c{i}" for i in range(len(kinds)))):
+        values = [np.frombuffer(c, k) for c, k in zip(packed, kinds)]
+        for column, c in zip(columns, (np.full(len(values[0]), len(blocks)), np.full(len(values[0]), task), *values)):
+            column.append(c)
+        blocks.append(block)
+    return blocks, [np.concatenate(c) for c in columns] if blocks else None
+
+
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Where sorted rows differ from the one before, the first included."""
+    return np.flatnonzero(np.concatenate([[True], np.any([c[1:] != c[:-1] for c in columns], 0)])) if len(columns[0]) else np.zeros(0, np.int64)
+
+
+def shared_anchors(index: DataFrame, folder: str, tasks: int) -> DataFrame:
+    """(block, anchors): per block, the low 32 bits of anchors that other blocks have too."""
+
+    def collect(block, ids, texts):
+        anchor = np.unique(runs_of(texts)[3])
+        if len(anchor):
+            yield batch(dealt((anchor >> 8) % tasks, tasks, block, anchor.astype("<u4")), "task int, block long, c0 binary")
+
+    def match(batches):
+        blocks, found = gathered(batches, "<u4")
+        if blocks:
+            owner, task, low = found
+            key = task << 32 | low
+            order = np.argsort(key, kind="stable")
+            same = key[order][1:] == key[order][:-1]
+            common = np.sort(order[np.concatenate([same, [False]]) | np.concatenate([[False], same])])
+            cuts = [*changes(owner[common]).tolist(), len(common)]
+            if len(common):
+                yield batch([(blocks[owner[common[a]]], low[common[a:b]].tobytes()) for a, b in zip(cuts, cuts[1:])], "block long, anchors binary")
+
+    sent = over_texts(index, folder, collect, "task int, block long, c0 binary").repartition(tasks, "task")
+    return sent.mapInArrow(match, "block long, anchors binary").groupBy("block").agg(F.collect_list("anchors").alias("anchors"))
+
+
+def compared_segments(index: DataFrame, folder: str, tasks: int) -> DataFrame:
+    """What hashes tell of segments whose anchor several documents have, as ``COMPARED``.
+
+    Where all segments of an anchor are copies, rows hold per block their hashes and the smallest
+    document (``codes``, ``leasts``). Otherwise there is a row for each block and distinct segment
+    with its smallest and largest document; one block is to ``send`` the segment.
+    """
+    sent = "task int, block long, c0 binary, c1 binary, c2 binary, c3 binary"
+
+    def collect(block, ids, texts, anchors):
+        text, _, _, anchor, code = runs_of(texts)
+        order = np.lexsort((code, anchor))
+        anchor, code, doc = anchor[order], code[order], ids[text[order]]
+        if not len(anchor):
+            return
+        group = changes(anchor)
+        several = np.repeat(np.minimum.reduceat(doc, group) < np.maximum.reduceat(doc, group), np.diff(np.append(group, len(anchor))))
+        first = changes(anchor, code)
+        least, most = np.minimum.reduceat(doc, first), np.maximum.reduceat(doc, first)
+        good = several[first] | np.isin(anchor[first] & 0xFFFFFFFF, np.frombuffer(b"".join(anchors or ()), "<u4"))
+        anchor, code = anchor[first][good], code[first][good]
+        if len(anchor):
+            yield batch(dealt((anchor >> 8) % tasks, tasks, block, anchor.astype("<u4"), code, least[good], most[good]), sent)
 
     def match(batches):
-        ids, low, owner, n, task = [], [], [], 0, []
-        for t, a, b, c in rows(batches, "task", "ids", "anchors", "owners"):
-            ids.append(np.frombuffer(a, "<i8").reshape(-1, 2))
-            low.append(np.frombuffer(b, "<u4"))
-            owner.append(np.frombuffer(c, "<u4").astype(np.int64) + n)
-            task.append(np.full(len(low[-1]), t, np.int64))
-            n += len(ids[-1])
-        if not n:
+        blocks, found = gathered(batches, "<u4", "<i8", "<i8", "<i8")
+        if not blocks:
             return
-        ids, owner = np.concatenate(ids), np.concatenate(owner)
-        key = np.concatenate(task) << 32 | np.concatenate(low)
-        order = np.argsort(key, kind="stable")
-        same = key[order][1:] == key[order][:-1]
-        common = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
-        common = common[np.argsort(owner[common], kind="stable")]
-        low, owner = key[common].astype("<u4"), owner[common]
-        cuts = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])) if len(owner) else []
-        for at in range(0, len(cuts), 10_000):
-            part = cuts[at : at + 10_000]
-            ends = [*part[1:], cuts[at + 10_000] if at + 10_000 < len(cuts) else len(owner)]
-            docs_of = ids[owner[part]]
-            yield pa.RecordBatch.from_arrays([pa.array(docs_of[:, 0]), pa.array(docs_of[:, 1]), pa.array([low[a:b].tobytes() for a, b in zip(part, ends)], pa.binary())], ["doc_id", "hash", "anchors"])
-
-    dealt = docs.mapInArrow(collect, "task int, ids binary, anchors binary, owners binary").repartition(tasks, "task")
-    return dealt.mapInArrow(match, "doc_id long, hash long, anchors binary").groupBy("doc_id", "hash").agg(F.collect_list("anchors").alias("anchors"))
+        owner, task, low, code, least, most = found
+        key = task << 32 | low
+        order = np.lexsort((code, key))
+        owner, key, code, least, most = (c[order] for c in (owner, key, code, least, most))
+        group, first = changes(key), changes(key, code)
+        size = np.diff(np.append(first, len(key)))
+        lowest, highest = np.repeat(np.minimum.reduceat(least, first), size), np.repeat(np.maximum.reduceat(most, first), size)
+        differ = np.repeat(np.diff(np.append(np.searchsorted(first, group), len(first))) > 1, np.diff(np.append(group, len(key))))
+        copies = np.flatnonzero(~differ & (most > lowest))
+        copies = copies[np.argsort(owner[copies], kind="stable")]
+        cuts = [*changes(owner[copies]).tolist(), len(copies)]
+        if len(copies):
+            yield batch([(blocks[owner[copies[a]]], code[copies[a:b]].tobytes(), lowest[copies[a:b]].tobytes(), *[None] * 5) for a, b in zip(cuts, cuts[1:])], COMPARED)
+        sends = np.zeros(len(key), bool)
+        sends[first] = True
+        for at in range(0, int(differ.sum()), 100_000):
+            part = np.flatnonzero(differ)[at : at + 100_000]
+            none = [None] * len(part)
+            yield batch((np.array(blocks)[owner[part]], none, none, key[part], code[part], lowest[part], highest[part], sends[part]), COMPARED)
+
+    with_anchors = index.join(shared_anchors(index, folder, tasks), "block", "left")
+    return over_texts(with_anchors, folder, collect, sent, "anchors").repartition(tasks, "task").mapInArrow(match, COMPARED)
 
 
 def sorted_strings(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -173,69 +295,38 @@ def earliest(segments: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     return np.split(least[by_start], np.cumsum([len(x) - LENGTH + 1 for x in segments])[:-1])
 
 
-def shared_segments(docs: DataFrame, anchors: DataFrame) -> DataFrame:
-    """(anchor, doc_id, hash, start, segment): the bytes around each anchor that other documents have too."""
-
-    def cut(batches):
-        for found, data in chunks(batches, "doc_id", "hash", "anchors"):
-            piece, first, last, anchor = runs_by_piece(found, data)
-            shared = [np.frombuffer(b"".join(x[0][2]), "<u4").astype(np.int64) | i << 32 for i, x in enumerate(found)]
-            good = np.isin(anchor & 0xFFFFFFFF | piece << 32, np.concatenate(shared))
-            piece, first, last, anchor = piece[good], first[good], last[good], anchor[good]
-            ids, begins = np.array([x[0][:2] for x in found], np.int64), np.cumsum([0, *(len(x[2]) for x in found[:-1])])
-            offset = np.array([x[1] for x in found]) - begins
-            whole = data.tobytes()
-            for at in range(0, len(piece), 20_000):
-                p, a, b = (x[at : at + 20_000] for x in (piece, first, last))
-                texts = [whole[i : j + LENGTH] for i, j in zip(a.tolist(), b.tolist())]
-                yield pa.RecordBatch.from_arrays([pa.array(anchor[at : at + 20_000]), pa.array(ids[p, 0]), pa.array(ids[p, 1]), pa.array(a + offset[p]), pa.array(texts, pa.binary())], ["anchor", "doc_id", "hash", "start", "segment"])
-
-    return docs.join(anchors, ["doc_id", "hash"]).mapInArrow(cut, "anchor long, doc_id long, hash long, start long, segment binary")
+def earliest_holders(compared: DataFrame, index: DataFrame, folder: str) -> DataFrame:
+    """(anchor, code, least, first, last): the smallest document with strings of a segment that differs from others.
 
-
-def earliest_holders(distinct: DataFrame) -> DataFrame:
-    """(segment, least, first, last): the smallest document with the strings that start there.
-
-    ``distinct`` has each segment once, with its anchor and the smallest and largest document that
-    holds it. Starts whose strings no smaller document has than any holder's are left out. A
-    segment that is alone with its anchor needs no sorting.
+    Starts whose strings no smaller document has than any holder's are left out.
     """
-    names = ["segment", "least", "first", "last"]
+    sent, found = "anchor long, code long, smallest long, largest long, segment binary", "anchor long, code long, least long, first long, last long"
+
+    def collect(block, ids, texts, wanted):
+        text, first, last, _, code = runs_of(texts)
+        order = np.argsort(code)
+        at = order[np.searchsorted(code[order], np.array([x["code"] for x in wanted]))]
+        for a in range(0, len(wanted), 20_000):
+            part = zip(wanted[a : a + 20_000], at[a : a + 20_000].tolist())
+            yield batch([(x["anchor"], x["code"], x["least"], x["most"], texts[text[i]][first[i] : last[i] + LENGTH]) for x, i in part], sent)
 
     def compare(batches):
-        group, several, out = [], [], []
-        for row in chain(rows(batches, "anchor", "segment", "smallest", "largest"), [None]):
-            if group and (row is None or row[0] != group[0][0]):
-                if len(group) > 1:
-                    several += group
-                elif group[0][2] < group[0][3]:
-                    out.append((group[0][1], group[0][2], 0, len(group[0][1]) - LENGTH))
-                group = []
-            if several and (row is None or len(several) >= COLLECTION):
-                for (_, segment, _, largest), least in zip(several, earliest([x[1] for x in several], np.array([x[2] for x in several]))):
+        several, out = [], []
+        for row in chain(rows(batches, "anchor", "code", "smallest", "largest", "segment"), [None]):
+            if several and (row is None or len(several) >= COLLECTION and row[0] != several[-1][0]):
+                for (anchor, code, _, largest, _), least in zip(several, earliest([x[4] for x in several], np.array([x[2] for x in several]))):
                     cuts = [0, *(np.flatnonzero(np.diff(least)) + 1).tolist(), len(least)]
-                    out += [(segment, int(least[a]), a, b - 1) for a, b in zip(cuts, cuts[1:]) if least[a] < largest]
+                    out += [(anchor, code, int(least[a]), a, b - 1) for a, b in zip(cuts, cuts[1:]) if least[a] < largest]
                 several = []
             if out and (row is None or len(out) >= 20_000):
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), (pa.binary(), *[pa.int64()] * 3))], names)
+                yield batch(out, found)
                 out = []
             if row:
-                group.append(row)
-
-    return distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "segment binary, least long, first long, last long")
+                several.append(row)
 
-
-def repeated_spans(segments: DataFrame) -> DataFrame:
-    """(doc_id, hash, start, end) of bytes that a smaller document's strings cover.
-
-    Copies of a segment are merged before they meet, and its holders then look up the answer by
-    128 bits of hash, so a passage that very many documents share is spread over tasks.
-    """
-    code = [F.xxhash64("segment").alias("code"), F.xxhash64(F.lit(1), "segment").alias("more")]
-    distinct = segments.groupBy("anchor", "segment").agg(F.min("doc_id").alias("smallest"), F.max("doc_id").alias("largest"))
-    holders = earliest_holders(distinct).select(*code, "least", "first", "last")
-    found = segments.select(*code, "doc_id", "hash", "start").join(holders.hint("merge"), ["code", "more"]).where("least < doc_id")
-    return found.select("doc_id", "hash", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + LENGTH).alias("end"))
+    wanted = compared.where("send").groupBy("block").agg(F.collect_list(F.struct("anchor", "code", "least", "most")).alias("wanted"))
+    segments = over_texts(index.join(wanted, "block"), folder, collect, sent, "wanted")
+    return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, found)
 
 
 def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
@@ -246,28 +337,45 @@ def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
     affect each other. Returns doc_id, n_bytes, n_removed, n_spans and the bytes ``kept``.
     """
     spark = docs.sparkSession
-    known = docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), F.xxhash64("text").alias("hash"), "text")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shared_anchors(known, size // (TASK_ANCHORS * 15) + 1).write.parquet(f"{folder}/anchors")
-    shared_segments(known, spark.read.parquet(f"{folder}/anchors")).write.option("compression", "zstd").parquet(f"{folder}/segments")
-    spans = repeated_spans(spark.read.parquet(f"{folder}/segments")).groupBy("doc_id", "hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-
-    def cut(texts):
-        out = []
-        for row in texts:
-            data = (row["text"] or "").encode()
+    store_texts(docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), "text"), folder)
+    index = spark.read.parquet(f"{folder}/index")
+    tasks = (index.agg(F.sum("size")).first()[0] or 0) // (TASK_ANCHORS * 15) + 1
+    compared_segments(index, folder, tasks).write.parquet(f"{folder}/compared")
+    compared = spark.read.parquet(f"{folder}/compared")
+    earliest_holders(compared, index, folder).write.parquet(f"{folder}/holders")
+    holders = spark.read.parquet(f"{folder}/holders").withColumnRenamed("least", "holder")
+    copies = compared.where("codes is not null").groupBy("block").agg(F.collect_list(F.struct("codes", "leasts")).alias("copies"))
+    parts = compared.where("code is not null").join(holders.hint("merge"), ["anchor", "code"]).where("holder < most")
+    parts = parts.groupBy("block").agg(F.collect_list(F.struct("code", "holder", "first", "last")).alias("parts"))
+
+    def cut(block, ids, texts, copies, parts):
+        text, start, end, _, code = runs_of(texts)
+        whole = [np.frombuffer(b"".join(x[c] for x in copies or ()), "<i8") for c in ("codes", "leasts")]
+        some = np.array([tuple(x.values()) for x in parts or ()], np.int64).reshape(-1, 4).T
+        known, least, first, last = (np.concatenate(x) for x in zip((*whole, np.zeros_like(whole[0]), np.full_like(whole[0], -1)), some))
+        order = np.argsort(known)
+        low, high = (np.searchsorted(known[order], code, side) for side in ("left", "right"))
+        run = np.repeat(np.arange(len(code)), high - low)
+        match = order[np.arange(len(run)) - np.repeat(np.cumsum(high - low) - high, high - low)] if len(run) else run
+        good = least[match] < ids[text[run]] if len(run) else run.astype(bool)
+        run, match = run[good], match[good]
+        begins = start[run] + first[match]
+        ends = np.where(last[match] < 0, end[run], start[run] + last[match]) + LENGTH
+        by_place = np.lexsort((begins, text[run]))
+        cuts = np.searchsorted(text[run][by_place], np.arange(len(ids) + 1))
+        begins, ends, out = begins[by_place].tolist(), ends[by_place].tolist(), []
+        for i, (doc_id, data) in enumerate(zip(ids.tolist(), texts)):
             kept, at, n = [], 0, 0
-            for start, end in sorted((x["start"], x["end"]) for x in row["spans"] or ()):
-                if start > at or not n:
-                    kept.append(data[at:start])
+            for a, b in zip(begins[cuts[i] : cuts[i + 1]], ends[cuts[i] : cuts[i + 1]]):
+                if a > at or not n:
+                    kept.append(data[at:a])
                     n += 1
-                at = max(at, end)
+                at = max(at, b)
             kept = b"".join([*kept, data[at:]])
-            out.append({"n_bytes": len(data), "n_removed": len(data) - len(kept), "n_spans": n, "kept": kept})
-        return out
+            out.append((doc_id if doc_id < LAST else None, len(data), len(data) - len(kept), n, kept))
+        yield batch(out, LEFT)
 
-    joined = known.join(spans, ["doc_id", "hash"], "left").select(F.when(F.col("doc_id") < LAST, F.col("doc_id")).alias("doc_id"), F.struct("text", "spans").alias("row"))
-    return with_text_column(joined, ["doc_id"], "found", "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>", lambda: cut, "row").select("doc_id", "found.*")
+    return over_texts(index.join(copies, "block", "left").join(parts, "block", "left"), folder, cut, LEFT, "copies", "parts")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
