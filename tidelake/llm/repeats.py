@@ -27,10 +27,10 @@ from tidelake.session import read_table, work_dir
 
 LENGTH, ANCHOR = 50, 20
 #: Bytes of texts in a block and of those searched for anchors at once, anchors that meet in one task, segments sorted together.
-BLOCK, CHUNK, TASK_ANCHORS, COLLECTION = 4_000_000, 250_000, 2_000_000, 4096
+BLOCK, CHUNK, TASK_ANCHORS, COLLECTION = 4_000_000, 60_000, 2_000_000, 1024
 LAST = (1 << 63) - 1
 INDEX = "block long, file string, offset long, length long, size long"
-COMPARED = "block long, codes binary, leasts binary, anchor long, code long, least long, most long, send boolean"
+COMPARED = "block long, codes binary, leasts binary, anchor long, code long, least long, most long, place long, send boolean"
 LEFT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 ARROW = {"int": pa.int32(), "long": pa.int64(), "string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_()}
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
@@ -199,14 +199,16 @@ def compared_segments(index: DataFrame, folder: str, tasks: int) -> DataFrame:
 
     Where all segments of an anchor are copies, rows hold per block their hashes and the smallest
     document (``codes``, ``leasts``). Otherwise there is a row for each block and distinct segment
-    with its smallest and largest document; one block is to ``send`` the segment.
+    with its smallest and largest document; one block is to ``send`` it. ``place`` is 128 times its
+    offset in the block's texts, plus its length.
     """
-    sent = "task int, block long, c0 binary, c1 binary, c2 binary, c3 binary"
+    sent = "task int, block long, c0 binary, c1 binary, c2 binary, c3 binary, c4 binary"
 
     def collect(block, ids, texts, anchors):
-        text, _, _, anchor, code = runs_of(texts)
+        text, start, last, anchor, code = runs_of(texts)
         order = np.lexsort((code, anchor))
-        anchor, code, doc = anchor[order], code[order], ids[text[order]]
+        place = (np.cumsum([0, *map(len, texts)])[text] + start) << 7 | last - start + LENGTH
+        anchor, code, doc, place = anchor[order], code[order], ids[text[order]], place[order]
         if not len(anchor):
             return
         group = changes(anchor)
@@ -216,16 +218,16 @@ def compared_segments(index: DataFrame, folder: str, tasks: int) -> DataFrame:
         good = several[first] | np.isin(anchor[first] & 0xFFFFFFFF, np.frombuffer(b"".join(anchors or ()), "<u4"))
         anchor, code = anchor[first][good], code[first][good]
         if len(anchor):
-            yield batch(dealt((anchor >> 8) % tasks, tasks, block, anchor.astype("<u4"), code, least[good], most[good]), sent)
+            yield batch(dealt((anchor >> 8) % tasks, tasks, block, anchor.astype("<u4"), code, least[good], most[good], place[first][good]), sent)
 
     def match(batches):
-        blocks, found = gathered(batches, "<u4", "<i8", "<i8", "<i8")
+        blocks, found = gathered(batches, "<u4", *["<i8"] * 4)
         if not blocks:
             return
-        owner, task, low, code, least, most = found
+        owner, task, low, code, least, most, place = found
         key = task << 32 | low
         order = np.lexsort((code, key))
-        owner, key, code, least, most = (c[order] for c in (owner, key, code, least, most))
+        owner, key, code, least, most, place = (c[order] for c in (owner, key, code, least, most, place))
         group, first = changes(key), changes(key, code)
         size = np.diff(np.append(first, len(key)))
         lowest, highest = np.repeat(np.minimum.reduceat(least, first), size), np.repeat(np.maximum.reduceat(most, first), size)
@@ -234,13 +236,13 @@ def compared_segments(index: DataFrame, folder: str, tasks: int) -> DataFrame:
         copies = copies[np.argsort(owner[copies], kind="stable")]
         cuts = [*changes(owner[copies]).tolist(), len(copies)]
         if len(copies):
-            yield batch([(blocks[owner[copies[a]]], code[copies[a:b]].tobytes(), lowest[copies[a:b]].tobytes(), *[None] * 5) for a, b in zip(cuts, cuts[1:])], COMPARED)
+            yield batch([(blocks[owner[copies[a]]], code[copies[a:b]].tobytes(), lowest[copies[a:b]].tobytes(), *[None] * 6) for a, b in zip(cuts, cuts[1:])], COMPARED)
         sends = np.zeros(len(key), bool)
         sends[first] = True
         for at in range(0, int(differ.sum()), 100_000):
             part = np.flatnonzero(differ)[at : at + 100_000]
             none = [None] * len(part)
-            yield batch((np.array(blocks)[owner[part]], none, none, key[part], code[part], lowest[part], highest[part], sends[part]), COMPARED)
+            yield batch((np.array(blocks)[owner[part]], none, none, key[part], code[part], lowest[part], highest[part], place[part], sends[part]), COMPARED)
 
     with_anchors = index.join(shared_anchors(index, folder, tasks), "block", "left")
     return over_texts(with_anchors, folder, collect, sent, "anchors").repartition(tasks, "task").mapInArrow(match, COMPARED)
@@ -254,33 +256,32 @@ def sorted_strings(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     smaller symbols in the transform plus that of equal ones above. Zero ends a segment.
     """
     n, lengths = len(segments), np.array(list(map(len, segments)))
-    data = np.frombuffer(b"".join(segments), np.uint8).astype(np.uint16) + 1
-    ends = np.cumsum(lengths)
-    owner, start = np.arange(n, dtype=np.int32), lengths.astype(np.int16)
-    transform, newest, live = data[ends - 1], np.arange(n), np.arange(n)
+    data = np.frombuffer(b"".join(segments), np.uint8) + np.uint8(1)  # UTF-8 has no byte 255
+    ends = np.cumsum(lengths, dtype=np.int32)
+    suffix, transform, newest, live = ends, data[ends - 1], np.arange(n), np.arange(n)
     for column in range(1, int(lengths.max()) + 1):
         live_now = lengths[live] >= column
         live, newest = live[live_now], newest[live_now]
-        rank = np.empty(len(transform), np.int64)
         order = np.argsort(transform, kind="stable")
-        rank[order] = np.arange(len(order))
+        rank = np.empty(len(transform), np.int32)
+        rank[order] = np.arange(len(order), dtype=np.int32)
         # Finished segments' zeros sort first and have no successor; the n empty suffixes stand there instead.
         place = rank[newest] - np.count_nonzero(transform == 0) + n
         by_place = np.argsort(place)
-        live, place = live[by_place], place[by_place]
-        left = lengths[live] - column
-        before = np.where(left > 0, data[ends[live] - column - 1], 0).astype(np.uint16)
-        total = len(transform) + len(live)
-        old = np.ones(total, bool)
-        old[place] = False
-        new = []
-        for values, added in ((transform, before), (owner, live), (start, left)):
-            merged = np.empty(total, values.dtype)
-            merged[old], merged[place] = values, added
-            new.append(merged)
-        (transform, owner, start), newest = new, place
-    long = lengths[owner] - start >= LENGTH
-    return owner[long], start[long]
+        live, newest = live[by_place], place[by_place]
+        begin = ends[live] - column
+        before = np.where(lengths[live] > column, data[begin - 1], 0)
+        old = np.ones(len(transform) + len(live), bool)
+        old[newest] = False
+        merged = np.empty(len(old), np.uint8), np.empty(len(old), np.int32)
+        for column_now, values, added in zip(merged, (transform, suffix), (before, begin)):
+            column_now[old], column_now[newest] = values, added
+        transform, suffix = merged
+    suffix = suffix[n:]  # without the empty ones
+    owner = np.searchsorted(ends, suffix, "right")
+    long = ends[owner] - suffix >= LENGTH
+    owner, suffix = owner[long], suffix[long]
+    return owner, suffix - (ends - lengths)[owner]
 
 
 def earliest(segments: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
@@ -303,12 +304,10 @@ def earliest_holders(compared: DataFrame, index: DataFrame, folder: str) -> Data
     sent, found = "anchor long, code long, smallest long, largest long, segment binary", "anchor long, code long, least long, first long, last long"
 
     def collect(block, ids, texts, wanted):
-        text, first, last, _, code = runs_of(texts)
-        order = np.argsort(code)
-        at = order[np.searchsorted(code[order], np.array([x["code"] for x in wanted]))]
+        whole = b"".join(texts)
         for a in range(0, len(wanted), 20_000):
-            part = zip(wanted[a : a + 20_000], at[a : a + 20_000].tolist())
-            yield batch([(x["anchor"], x["code"], x["least"], x["most"], texts[text[i]][first[i] : last[i] + LENGTH]) for x, i in part], sent)
+            part = [(*x.values(), x["place"] >> 7) for x in wanted[a : a + 20_000]]
+            yield batch([(anchor, code, least, most, whole[at : at + (place & 127)]) for anchor, code, least, most, place, at in part], sent)
 
     def compare(batches):
         several, out = [], []
@@ -324,7 +323,7 @@ def earliest_holders(compared: DataFrame, index: DataFrame, folder: str) -> Data
             if row:
                 several.append(row)
 
-    wanted = compared.where("send").groupBy("block").agg(F.collect_list(F.struct("anchor", "code", "least", "most")).alias("wanted"))
+    wanted = compared.where("send").groupBy("block").agg(F.collect_list(F.struct("anchor", "code", "least", "most", "place")).alias("wanted"))
     segments = over_texts(index.join(wanted, "block"), folder, collect, sent, "wanted")
     return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, found)
 
