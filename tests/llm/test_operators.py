@@ -83,7 +83,8 @@ def test_token_files_round_trip(spark, docs, no_docs, scratch):
 
 
 def test_packing_keeps_every_id_once(docs, no_docs, scratch):
-    pieces = packing.pack_documents(docs, f"{scratch}/a", window=64).toPandas()
+    packed = packing.pack_documents(docs, f"{scratch}/a", window=64)
+    pieces = packing.with_digests(packed).toPandas()
     texts = texts_of(docs)
     for doc_id, own in pieces.groupby("doc_id", dropna=False):
         ids, at = encode(texts[None if math.isnan(doc_id) else doc_id]), 0
@@ -96,6 +97,18 @@ def test_packing_keeps_every_id_once(docs, no_docs, scratch):
     assert packing.pack_documents(no_docs, f"{scratch}/b").count() == 0
 
 
+def test_packed_windows_hold_the_documents_ids(docs, scratch):
+    pieces, texts = packing.pack_documents(docs, f"{scratch}/a", window=64).collect(), texts_of(docs)
+    whole = {i: encode(t).tolist() for i, t in texts.items()}
+    kind, windows = token_files.packed_kind(TokenEncoder(tokenizer_path()).vocabulary), defaultdict(dict)
+    for piece in pieces:
+        ids = np.frombuffer(piece.ids, kind).tolist()
+        assert ids == whole[piece.doc_id][piece.start : piece.start + piece.length]
+        windows[piece.sequence_id].update(enumerate(ids, piece.offset))
+    assert all(sorted(x) == list(range(len(x))) for x in windows.values())
+    assert sum(map(len, windows.values())) == sum(p.length for p in pieces)
+
+
 def test_best_fit_takes_the_tightest_window():
     rng = random.Random(4)
     lengths = sorted((rng.randint(1, 50) for _ in range(400)), reverse=True)
