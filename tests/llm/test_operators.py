@@ -234,6 +234,14 @@ def test_near_duplicate_groups(docs, no_docs, scratch):
     assert near_duplicates.keep_first(no_docs, f"{scratch}/c").count() == 0
 
 
+def test_one_text_of_each_group_stays_whatever_its_id(spark, scratch):
+    # Made-up texts; several ids are null or shared.
+    first, second, third, fourth, fifth = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcde")
+    rows = [(None, first), (None, second), (None, second), (None, third), (7, third), (7, fourth), (7, fifth), (7, fifth), (8, fourth), (9, None), (None, "")]
+    kept = near_duplicates.keep_first(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), f"{scratch}/a").collect()
+    assert {tuple(r) for r in kept} == {(None, first), (None, second), (7, third), (7, fourth), (7, fifth), (9, None)} and len(kept) == 6
+
+
 def test_bk_tree_finds_all_groups():
     rng = np.random.default_rng(1)
     seeds = rng.integers(0, 1 << 63, 30, np.uint64)

@@ -149,31 +149,43 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
         small.write.parquet(f"{folder}/{n}")
 
 
+def write_fingerprints(docs: DataFrame, keep: list[str], folder: str) -> DataFrame:
+    """The columns ``keep`` of ``docs`` and ``fp``, the fingerprint of each text, kept in ``folder``."""
+    with_text_column(docs, keep, "fp", "long", lambda: lambda texts: list(map(fingerprint, texts))).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def fingerprint_roots(each: DataFrame, folder: str) -> DataFrame:
+    """``each`` (distinct fingerprints ``fp``; other columns stay) with ``root``, one fingerprint of its group."""
+    roots = connected(shard_links(each.select("fp")), folder)
+    return each.join(roots, each.fp == roots.node, "left").select(*each.columns, F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, fp and component_id, the smallest doc_id reachable over links, for each of ``docs``.
 
     Null texts and texts without words have fingerprint 0 and are linked like any other. Null
     ids count as the largest; a group of nothing else has a null component_id.
     """
-    spark = docs.sparkSession
-    with_text_column(docs, ["doc_id"], "fp", "long", lambda: lambda texts: list(map(fingerprint, texts))).write.parquet(f"{folder}/fingerprints")
-    marked = spark.read.parquet(f"{folder}/fingerprints")
-    each = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    roots = connected(shard_links(each.select("fp")), f"{folder}/links")
-    rooted = each.join(roots, each.fp == roots.node, "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+    marked = write_fingerprints(docs, ["doc_id"], f"{folder}/fingerprints")
+    rooted = fingerprint_roots(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), f"{folder}/links")
     groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     return marked.join(rooted.join(groups, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_first(docs: DataFrame, folder: str) -> DataFrame:
-    """One row of ``docs`` for each group of near duplicates, the one with the smallest doc_id.
+    """One row of ``docs`` for each group of near duplicates: the smallest doc_id, then text hash.
 
-    Where rows share that id, one of them stays.
+    Null ids count as the largest. Ids may repeat: a row is known by its id and its text's hash,
+    and rows that share both are copies, of which one stays.
     """
-    last = (1 << 63) - 1
-    groups = near_duplicate_groups(docs, folder)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.coalesce("doc_id", F.lit(last)).alias("_key")).distinct()
-    return docs.withColumn("_key", F.coalesce("doc_id", F.lit(last))).join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    key = ["_id", "_hash"]
+    keyed = docs.withColumns({"_id": F.coalesce("doc_id", F.lit((1 << 63) - 1)), "_hash": F.md5(F.coalesce("text", F.lit("")))})
+    marked = write_fingerprints(keyed, key, f"{folder}/fingerprints")
+    rooted = fingerprint_roots(marked.groupBy("fp").agg(F.min(F.struct(*key)).alias("first")), f"{folder}/links")
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
+    # Copies go before the join, so that many of them with one key never meet in one task.
+    return keyed.dropDuplicates(key).join(firsts, key, "left_semi").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
