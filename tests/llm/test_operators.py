@@ -163,6 +163,14 @@ def test_secret_patterns_and_redaction(spark):
     assert clean[2].text is None
 
 
+def test_hex_strings_of_letters_alone_are_found():
+    # Made-up keys.
+    for key in ("deadbeef" * 4, "a" * 50):
+        for text in (key, f"see {key} here", f"see {key} in report-2024-06-30.txt"):
+            assert [(k, text[a:b]) for k, a, b, _ in secrets.find_spans(text) if k == "hex"] == [("hex", key)]
+    assert secrets.find_spans("a" * 31) == []
+
+
 def test_secret_network_on_held_out_findings():
     rng = random.Random(3)
 
