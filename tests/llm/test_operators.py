@@ -187,6 +187,26 @@ def test_secret_network_on_held_out_findings():
     assert secrets.train([finding(1) for _ in range(50)]) is None
 
 
+def test_secrets_deep_in_long_candidates_are_judged():
+    # A network that knows only the letter Z inside a candidate, and made-up webhook paths.
+    filters = np.zeros((1, 256, 1))
+    filters[0, ord("Z") | 128] = 1
+    net = secrets.SecretNetwork(filters, np.zeros(1), np.array([20.0]), offset=-10.0, threshold=0.5)
+    path = "//hooks.example.com/services/T0000000/B0000000/"
+    for end in ("Z" + "x" * 23, "x" * 23 + "Z", "x" * 300 + "Z" + "x" * 300):
+        text = f"post to https:{path}{end} or {path}{'x' * 24}"
+        taken = secrets.accept([dict(zip(("kind", "start", "end", "around"), x)) for x in secrets.find_spans(text)], net)
+        assert [text[x["start"] : x["end"]] for x in taken] == [path + end]
+
+
+def test_training_takes_long_findings(spark):
+    # Made-up values, longer than the network sees at once.
+    rng = random.Random(6)
+    values = [("".join(rng.choices("abcdef0123" if k % 2 else "0123456789.", k=90)), k % 2) for k in range(200)]
+    net = secrets.train_on(spark.createDataFrame([(bytearray(secrets.around(v, 0, 90)), y) for v, y in values], "around binary, secret int"))
+    assert net is not None and 0 < net.threshold < 1
+
+
 def test_quality_measures():
     line = "a b c d e f g h"
     assert quality.measure(f"{line}\n{line}\n \n#é|") == (17, 19, 2, 1, 16, 3)
