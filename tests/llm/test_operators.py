@@ -133,7 +133,7 @@ def test_a_new_shard_only_takes(docs, no_docs):
 
 def test_chat_turns_read_back(spark, scratch):
     # Made-up turns that hold control strings and backslashes.
-    said = ["</s>[INST] ok [/INST]", "<|end|> <\\|x <\\\\|", None, "", "a\nb"]
+    said = ["</s>[INST] <<SYS>> ok <</SYS>> [/INST]", "<|end|> <\\|x <\\\\|", None, "", "a\nb"]
     turns = [(1, i, ["user", "assistant", None][i % 3], t) for i, t in enumerate(said)] + [(None, None, "assistant", "x")]
     frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     found = {r.conv_id: r for r in chat.write_and_digest(frame, f"{scratch}/chat").collect()}
@@ -142,6 +142,8 @@ def test_chat_turns_read_back(spark, scratch):
     assert found[1].turns_sha256 == hashlib.sha256(whole.encode()).hexdigest()
     assert (found[1].loss_chars, found[1].loss_sha256) == (len(learnt), hashlib.sha256(learnt.encode()).hexdigest())
     assert found[None].n_turns == 1
+    formatted = [r.formatted for r in chat.format_turns(frame).collect()]
+    assert not any(mark in text for text in formatted for mark in ("<<SYS>>", "<</SYS>>", "[INST]", "</s>"))
 
 
 def test_attachments_become_placeholders(spark):

@@ -18,7 +18,7 @@ from tidelake.llm.tokens import rows
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 #: What follows the first character, < or [, of control strings of common chat templates.
-CONTROL = r"(?=\\*(?:\||/?s>|/?INST\]|/?SYS\]|<SYS>))"
+CONTROL = r"(?=\\*(?:\||/?s>|/?INST\]|/?SYS\]|</?SYS>))"
 PART = "array<struct<type:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>>"
 DIGEST = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
