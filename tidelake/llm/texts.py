@@ -30,4 +30,6 @@ def with_text_column(docs: DataFrame, keep: Sequence[str], name: str, kind: str,
                 made = pa.array(compute(part.column(len(keep)).to_pylist()), arrow)
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], made], [*keep, name])
 
-    return docs.select(*keep, docs[text].alias("_text")).mapInArrow(run, schema)
+    taken = {c.lower() for c in keep}
+    source = next(c for c in map("_text{}".format, range(len(keep) + 1)) if c not in taken)
+    return docs.select(*keep, docs[text].alias(source)).mapInArrow(run, schema)
