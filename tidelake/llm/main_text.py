@@ -45,7 +45,7 @@ FADE = 0.8
 #: Blocks that are described at once; longer pages are read in several parts.
 BLOCKS_AT_ONCE = 20_000
 #: Pages whose texts training uses (pages up to LONGEST characters), and pages made from them.
-SAMPLE_PAGES, LONGEST, MADE_PAGES = 200, 200_000, 2500
+SAMPLE_PAGES, LONGEST, MADE_PAGES = 200, 200_000, 3000
 
 
 class Path:

@@ -65,8 +65,11 @@ class Layout:
         rng.shuffle(words)
         return f'<{element} {rng.choice(["class", "class", "id"])}="{rng.choice("- _").join(words)}">', f"</{element}>"
 
-    def links(self, count: int) -> None:
-        items = [f'<a href="/{i}">{self.text(self.rng.randint(1, 3))}</a>' for i in range(count)]
+    def links(self, count: int, plain: float = 0) -> None:
+        items = [self.text(self.rng.randint(1, 3)) for _ in range(count)]
+        if self.rng.random() >= plain:  # the entry of the page itself often isn't a link
+            here = self.rng.choice([-1, self.rng.randrange(count)])
+            items = [x if i == here else f'<a href="/{i}">{x}</a>' for i, x in enumerate(items)]
         style = self.rng.choice(["list", "list", "line", "blocks"])
         if style == "list":
             self.add("<ul>" + "".join(f"<li>{x}</li>" for x in items) + "</ul>")
@@ -79,7 +82,7 @@ class Layout:
         start, end = self.opening(PARTS[kind].split()) if named else ("<div>", "</div>")
         self.add(start)
         if kind == "menu" or not named:
-            self.links(rng.randint(2, 9))
+            self.links(rng.randint(1 if named else 2, 9), 0.1 * named)
         else:
             for _ in range(rng.randint(1, 4)):
                 say = rng.choice(WORDING[kind]) if rng.random() < 0.5 else self.text(rng.choice([0, 3, 10]))
@@ -109,7 +112,7 @@ class Layout:
                 self.add("<ul>" + "".join(f"<li>{self.text(8)}</li>" for _ in range(3)) + "</ul>", True)
             else:
                 self.add(rng.choice(["<blockquote>{}</blockquote>", "<pre>{}</pre>", '<p>{} <a href="/x">more</a> and on.</p>', "<table><tr><td>{}</td><td>7</td></tr></table>"]).format(text), True)
-            if extras and rng.random() < 0.2:
+            if extras and rng.random() < 0.4:
                 self.part(extras.pop())
         for kind in extras:
             self.part(kind)
@@ -135,7 +138,7 @@ def make_page(rng: random.Random, texts: list[str]) -> tuple[str, list[tuple[int
         page.part(kind, named)
     start, end = page.opening(ARTICLE) if rng.random() < 0.8 else rng.choice([("<div>", "</div>"), ("", "")])
     page.add(start)
-    page.paragraphs(rng.sample(kinds, rng.choice([0, 0, 1, 2])))
+    page.paragraphs(rng.choices(kinds, k=rng.choice([0, 0, 1, 2, 4])))
     page.add(end)
     for kind in after:
         page.part(kind, named)
