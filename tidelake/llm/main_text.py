@@ -266,8 +266,10 @@ def main_texts(sources: list[str | None], net: BlockLabeller) -> list[str]:
 def train_on_pages(pages: DataFrame, column: str = "html") -> BlockLabeller:
     """A labeller taught with the texts of at most ``SAMPLE_PAGES`` of ``pages``, drawn by hash."""
     drawn = pages.where(F.length(column).between(1, LONGEST)).select(F.xxhash64(column).alias("draw"), F.col(column).alias("source"))
+    least = [draw for (draw,) in drawn.select("draw").distinct().orderBy("draw").limit(SAMPLE_PAGES).collect()]
+    sample = drawn.where(F.col("draw") <= least[-1]).groupBy("draw").agg(F.min("source").alias("source")).collect() if least else []
     root = Path({})
-    return train([text for _, source in drawn.orderBy("draw", "source").limit(SAMPLE_PAGES).collect() for text, *_ in page_blocks(source, root)])
+    return train([text for _, source in sorted(sample) for text, *_ in page_blocks(source, root)])
 
 
 def with_main_text(pages: DataFrame, net: BlockLabeller, column: str = "html", name: str = "text") -> DataFrame:
