@@ -68,6 +68,11 @@ def page_numbers(n: str | Column, page_size: int = 20) -> Column:
     )
 
 
+def lower_by_character(text: str | Column) -> Column:
+    """Each character in lower case by itself: capital sigma doesn't depend on its neighbours."""
+    return F.lower(F.translate(text, "\u03a3\u0130", "\u03c3i"))
+
+
 def is_json(text: str | Column) -> Column:
     """True when the text is exactly one JSON value, white space around allowed.
 
@@ -88,6 +93,12 @@ def is_json_object(text: str | Column) -> Column:
     )
 
 
+def numbers_as_text(text: str | Column) -> Column:
+    """JSON text with each number in quotes, so that it is decoded as it was written."""
+    passed = r'''(?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+'''
+    return F.regexp_replace(text, rf"(?s)\G({passed})(-?[0-9][0-9.eE+\-]*+)", '$1"$2"')
+
+
 def is_json_number_equal(text: str | Column, value: int) -> Column:
     """True when the text is one JSON number numerically equal to ``value``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.gate import gate_firings
 from ..session import ensure_utc, read_table, work_dir
-from ..sinks.tables import merge_once
+from ..sinks.tables import merge_new
 from ..sinks.text import append_text
 from ..sources.text import read_text_dataset as read_text
 
@@ -80,19 +80,14 @@ def merge_status(status: DataFrame | None, summary: DataFrame) -> DataFrame:
 
 
 def dataset_latest_update(spark: SparkSession, tables_dir: str, status_table: str | None = None) -> DataFrame:
-    """Status table of each tenant's datasets, merged from arrival-month batches.
+    """Status table of each tenant's datasets.
 
-    Each merge rewrites only the status table (one row per tenant and dataset). A month that
-    ``status_table`` (a fresh one unless given) holds already is not merged again.
+    The notices that ``status_table`` (a fresh one unless given) lacks are merged in one pass,
+    which rewrites only the status table: one row per tenant and dataset.
     """
-    up = _updates(spark, tables_dir)
-    months = [r[0] for r in up.select(F.trunc("arrived_ts", "month")).distinct().orderBy(1).collect()]
     target = status_table or work_dir(spark, "status")
-    status = merge_status(None, summarize_notices(up.limit(0)))
-    for m in months:
-        begin, end = F.lit(m).cast("timestamp"), F.add_months(F.lit(m), 1).cast("timestamp")
-        batch = summarize_notices(up.where((F.col("arrived_ts") >= begin) & (F.col("arrived_ts") < end)))
-        status = merge_once(spark, target, str(m), lambda now, batch=batch: merge_status(now, batch))
+    status = merge_new(_updates(spark, tables_dir), target, "update_id", "arrived_ts",
+                       lambda now, new: merge_status(now, summarize_notices(new)))
     return status.select(
         "tenant_id", "dataset", F.col("latest.update_id").alias("update_id"),
         F.col("latest.updated_ts").alias("updated_ts"), F.col("latest.producer").alias("producer"),

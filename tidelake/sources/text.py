@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def read_text_dataset(spark: SparkSession, path: str, whole: bool = False) -> DataFrame:
-    """Every line of every appended part (``value`` plus any partition columns).
+    """Every line of every appended part (``value`` plus any partition columns, as text).
 
-    ``whole=True`` gives one row per part file instead of one per line.
+    Lines end at a line feed only. ``whole=True`` gives one row per part file instead.
     """
-    return spark.read.option("wholetext", str(whole).lower()).text(path)
+    reader = spark.read.option("wholetext", str(whole).lower()).option("lineSep", "\n")
+    schema = StructType([StructField(c, StringType()) for c in reader.text(path).columns])
+    return reader.schema(schema).text(path)

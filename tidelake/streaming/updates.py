@@ -15,7 +15,7 @@ def consume_updates(spark: SparkSession, source_root: str, sink: str, checkpoint
     Datasets are the ``dataset=<name>`` folders written by ``append_text``. The file
     sink commits through the checkpoint, so a rerun after a failure repeats nothing.
     """
-    lines = spark.readStream.format("text").load(source_root + "/*")
+    lines = spark.readStream.format("text").option("lineSep", "\n").load(source_root + "/*")
     # The path is a URI: a blank in a dataset's name stands there as %20, a plus as itself.
     folder = F.regexp_extract(F.col("_metadata.file_path"), "dataset=([^/]+)/", 1)
     dataset = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
