@@ -117,7 +117,7 @@ def test_silver_ratings_match_python_csv(spark, tables_dir):
 
     am = pd.read_parquet(f"{tables_dir}/archive_members.parquet")
     am = am[~am.member.str.contains("/") & ~am.member.str.startswith(".") & am.member.str.endswith(".csv")]
-    am = am.sort_values("ordinal").drop_duplicates(["fetch_id", "member"], keep="last")
+    am = am.drop_duplicates(["fetch_id", "ordinal", "member"])
     expected = 0
     for content in am.content:
         text = bytes(content).removeprefix(b"\xef\xbb\xbf").decode()

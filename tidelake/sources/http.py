@@ -9,8 +9,11 @@ import urllib.request
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from tidelake.functions.columns import is_json_object, numbers_as_text
+
 RESPONSE_SCHEMA = StructType(
     [
         StructField("request_id", LongType()),
@@ -20,8 +23,10 @@ RESPONSE_SCHEMA = StructType(
     ]
 )
 
-# Statuses worth another try: throttling and transient server errors.
-RETRY_STATUSES = (429, 500, 502, 503, 504)
+
+def worth_another_try(status: int) -> bool:
+    """Throttled, failing (500 to 599) or unreachable (0): a later call may succeed."""
+    return status in (0, 429) or 500 <= status <= 599
 
 
 def get(url: str, timeout: float) -> tuple[int, str]:
@@ -43,8 +48,8 @@ def fetch_responses(
 
     Throttled, failing or unreachable calls (status 0) are retried up to ``attempts``
     times with a growing pause. ``partitions`` sets how many tasks call the endpoint at
-    once, and ``fetch`` makes one call, given url and timeout. Bodies are never logged. Evaluate once and store the result: each evaluation
-    calls the endpoint again.
+    once, and ``fetch`` makes one call, given url and timeout. Bodies are never logged. Evaluate
+    once and store the result: each evaluation calls the endpoint again.
     """
 
     def run(batches):
@@ -53,7 +58,7 @@ def fetch_responses(
             for rid, url in zip(batch.column("request_id").to_pylist(), batch.column("url").to_pylist()):
                 for attempt in range(1, attempts + 1):
                     code, body = fetch(url, timeout)
-                    if code not in RETRY_STATUSES and code != 0:
+                    if not worth_another_try(code):
                         break
                     if attempt < attempts:
                         time.sleep(pause * attempt)
@@ -71,3 +76,15 @@ def fetch_responses(
     if partitions:
         rows = rows.repartition(partitions)
     return rows.mapInArrow(run, RESPONSE_SCHEMA)
+
+
+def decode_json(responses: DataFrame, schema: str, body: str = "body", status: str = "status_code") -> DataFrame:
+    """Add ``decoded`` and ``answer``: successful JSON answers as columns of ``schema``.
+
+    An answer is decoded if its status is 200 and its body is one complete JSON object, white
+    space around it allowed; else ``answer`` is null. A path that it lacks is null, and numbers
+    read as text keep their digits.
+    """
+    decoded = (F.col(status) == 200) & is_json_object(body)
+    answer = F.when(F.col("decoded"), F.from_json(numbers_as_text(body), schema))
+    return responses.withColumn("decoded", F.coalesce(decoded, F.lit(False))).withColumn("answer", answer)
