@@ -70,6 +70,17 @@ def dedupe_deliveries(
     return out.select(*cols)
 
 
+def first_deliveries(events: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each event's first delivery, chosen as by ``dedupe_deliveries``.
+
+    Columns behind the last one asked for can't change the choice in a way that shows, so they
+    aren't read.
+    """
+    last = max(events.columns.index(c) for c in columns)
+    read = [c for i, c in enumerate(events.columns) if i <= last or c in ("event_id", "received_ts")]
+    return dedupe_deliveries(events.select(*read)).select(*columns)
+
+
 def distinct_event_counts(
     df: DataFrame,
     by: Sequence[str | Column],

@@ -91,11 +91,16 @@ def with_running_max(
     bucket: Column,
     value: str | Column,
     out: str,
+    with_ties: bool = False,
 ) -> DataFrame:
-    """Add ``out``: the inclusive running maximum of ``value`` along ``order`` per key."""
+    """Add ``out``: the inclusive running maximum of ``value`` along ``order`` per key.
+
+    ``with_ties`` counts all rows that are equal in ``order``, not only those up to the own one.
+    """
     keys = list(keys)
     b = df.withColumn("_bucket", bucket).withColumn("_v", value if isinstance(value, Column) else F.col(value))
-    w_in = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    w_in = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    w_in = w_in.rangeBetween(Window.unboundedPreceding, 0) if with_ties else w_in.rowsBetween(Window.unboundedPreceding, 0)
     local = b.withColumn("_local", F.max("_v").over(w_in))
     totals = b.groupBy(*keys, "_bucket").agg(F.max("_v").alias("_t"))
     w_b = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -21,6 +21,7 @@ from ..operators.events import (
     distinct_event_counts,
     event_counts,
     filter_date_range,
+    first_deliveries,
 )
 from ..operators.reconcile import reconcile_reports
 from ..operators.reports import flatten_report_rows as flatten_rows
@@ -396,16 +397,6 @@ def report_event_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
-    """Sessions per user: events split by more than ``gap_minutes`` of inactivity.
-
-    The first delivery of each event is written once to shared storage; the bucketed
-    session scan then reads it in each of its branches instead of deduplicating again.
-    """
-    first = dedupe_deliveries(
-        _events(spark, tables_dir).select("event_id", "received_ts", "event_ts", "user_pseudo_id")
-    ).where(F.col("user_pseudo_id").isNotNull())
-    staged = work_dir(spark, "sessions") + "/first_deliveries"
-    first.select("user_pseudo_id", "event_ts", "event_id").write.parquet(staged)
-    return sessionize(spark.read.parquet(staged), gap_minutes=gap_minutes).select(
-        "user_pseudo_id", "session_no", "session_start", "session_end", "events"
-    )
+    """Sessions per user: events split by more than ``gap_minutes`` of inactivity."""
+    first = first_deliveries(_events(spark, tables_dir), "user_pseudo_id", "event_ts", "event_id")
+    return sessionize(first.where(F.col("user_pseudo_id").isNotNull()), gap_minutes=gap_minutes)

@@ -20,6 +20,12 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def allow_repeated_keys(spark: SparkSession) -> SparkSession:
+    """Make the session read JSON objects that repeat a key, with the key's last value."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return spark
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session."""
     root = spark.conf.get("spark.checkpoint.dir", None)
