@@ -17,6 +17,7 @@ from ..operators.archives import (
     latest_archives,
     newest_per_name,
     run_winners,
+    unsafe_member,
 )
 from ..operators.catalog import top_matches
 from ..operators.files import (
@@ -29,6 +30,7 @@ from ..operators.files import (
 )
 from ..session import ensure_utc, read_table, work_dir
 from ..sinks.files import land_and_record
+from ..sources.files import list_objects, scan_files, with_content
 
 MEMBER_KEY = ["fetch_id", "ordinal", "member"]
 
@@ -285,14 +287,41 @@ def named_ingest_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.select("fetch_id", "name", "ordinal", F.when(landed, "landed").otherwise("skipped").alias("status"))
 
 
+def ingest_runs(spark: SparkSession, tables_dir: str, zone_root: str, report: str) -> None:
+    """Run every fetch run's ingest into the zone at ``zone_root``, in order of the runs' starts.
+
+    A name lands with the first run that offers it, unless the zone holds it: grouping by name
+    settles that for all runs at once. A run with an unsafe member path lands nothing; those after
+    it go on. ``report`` is a folder for three tables: ``files`` (fetch_id, name, status), ``landed``
+    (name, fetch_id, length, md5) and ``unsafe`` (fetch_id, ref, member). A repeated call lands nothing.
+    """
+    every = members(spark, tables_dir)
+    every.where(unsafe_member()).select("fetch_id", "ref", "member").distinct().write.parquet(report + "/unsafe")
+    stopped = spark.read.parquet(report + "/unsafe").select("fetch_id").distinct()
+    started = every.groupBy("fetch_id").agg(F.min("fetched_ts").alias("started"))
+    offered = run_winners(every.join(stopped, "fetch_id", "left_anti")).select("fetch_id", "name", "length", "md5", "_at").join(started, "fetch_id")
+    first = offered.groupBy("name").agg(F.min_by(F.struct("fetch_id", "length", "md5", "_at"), F.struct("started", "fetch_id")).alias("first")).select("name", "first.*")
+    # A listing's size is unknown when the join is planned, so it must not be broadcast.
+    present = list_objects(spark, zone_root).select("name").hint("merge")
+    status = land_candidates(first, tables_dir, present, zone_root, report + "/manifest")
+    status.where(F.col("status") == "landed").select("name", "fetch_id", "length", "md5").write.parquet(report + "/landed")
+    landed = spark.read.parquet(report + "/landed").select("name", "fetch_id", F.lit("landed").alias("status"))
+    files = offered.select("fetch_id", "name").join(landed, ["fetch_id", "name"], "left")
+    files.withColumn("status", F.coalesce("status", F.lit("skipped"))).write.parquet(report + "/files")
+
+
+def zone_inventory(spark: SparkSession, zone_root: str) -> DataFrame:
+    """``name``, ``size_bytes`` and ``content_md5`` of every object in a zone, read from its bytes."""
+    held = with_content(list_objects(spark, zone_root).withColumnRenamed("size_bytes", "length"), zone_root)
+    return held.select("name", F.octet_length("content").cast("long").alias("size_bytes"), F.md5("content").alias("content_md5"))
+
+
 def promote_files(spark: SparkSession, bronze_root: str, silver_root: str, manifest: str) -> DataFrame:
     """Copy top-level CSV objects of a bronze folder that silver lacks, byte for byte.
 
     The silver listing (the destination) decides what is present; objects already in
     silver are left alone even when their bytes differ. Returns the copy manifest.
     """
-    from ..sources.files import list_objects, scan_files, with_content
-
     bronze = scan_files(spark, bronze_root).where(is_top_level_csv("name"))
     # A listing's size is unknown when the join is planned, so it must not be broadcast.
     present = list_objects(spark, silver_root).select("name").hint("merge")
