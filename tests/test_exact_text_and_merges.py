@@ -12,7 +12,8 @@ from tidelake.sinks.text import append_text
 from tidelake.sources.text import read_text_dataset
 
 
-@pytest.mark.parametrize("job, table", [(updates.dataset_latest_update, "dataset_updates"), (users.users_upsert_by_username, "user_responses")])
+@pytest.mark.parametrize("job, table", [(updates.dataset_latest_update, "dataset_updates"), (users.users_upsert_by_username, "user_responses"),
+                                        (users.users_dimension_history, "user_responses")])
 def test_loads_cut_anywhere_give_the_table_of_one_load(spark, tables_dir, scratch, job, table):
     rows = spark.read.parquet(f"{tables_dir}/{table}.parquet")
     whole = sorted(map(str, job(spark, tables_dir).collect()))

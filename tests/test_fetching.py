@@ -1,12 +1,16 @@
 """Archives that are damaged or missing, and endpoints that fail. All names and bodies are made up."""
 
+import datetime as dt
 import io
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from tidelake.operators.catalog import refresh_actions
 from tidelake.sources.archives import expand_and_report, fetch_archives
-from tidelake.sources.http import fetch_responses
+from tidelake.sources.http import decode_json, fetch_responses
+from tidelake.sources.pages import read_pages
 
 ARCHIVE = "fetch_id long, ordinal int, ref string, content binary"
 
@@ -58,3 +62,47 @@ def test_calls_are_retried_only_where_that_can_help(spark):
     requests = spark.createDataFrame([(1, "busy"), (2, "down"), (3, "gone")], "request_id long, url string").coalesce(1)
     found = fetch_responses(requests, pause=0, fetch=answers()).collect()
     assert sorted(map(tuple, found)) == [(1, 200, "ok", 3), (2, 500, "error", 3), (3, 404, "none", 1)]
+
+
+def test_all_failing_statuses_are_retried(spark):
+    requests = spark.createDataFrame([(i, str(i)) for i in (0, 200, 204, 301, 429, 499, 500, 507, 599, 600)], "request_id long, url string")
+    found = fetch_responses(requests, pause=0, fetch=lambda url, timeout: (int(url), "")).collect()
+    assert {r.status_code for r in found if r.attempts == 3} == {0, 429, 500, 507, 599} and {r.attempts for r in found} == {1, 3}
+
+
+def test_answers_become_columns_of_the_callers_schema(spark):
+    bodies = {
+        ' {"info": {"seed": 1.50}, "results": [{"login": {"username": "a\\n"}}, {}, {"login": null}]} ': ("1.50", ["a\n", None, None]),
+        '{"results": []}': (None, []), '{"info": 3}': (None, None), '{"info": {"seed": "x"': None, '{"a": 1} x': None, "<html>": None, "": None, "[1]": None,
+    }
+    rows = spark.createDataFrame([(b, 200) for b in bodies] + [('{"results": []}', 500), (None, 200), ("{}", None)], "body string, status_code int")
+    found = decode_json(rows, "info struct<seed: string>, results array<struct<login: struct<username: string>>>")
+    seed, names = F.col("answer.info.seed"), F.col("answer.results.login.username")
+    got = [(r.decoded, r.seed, r.names) for r in found.select("decoded", seed.alias("seed"), names.alias("names")).collect()]
+    assert got == [(b is not None, *(b or (None, None))) for b in bodies.values()] + [(False, None, None)] * 3
+
+
+@pytest.mark.parametrize("entries", [0, 1, 19, 20, 21, 160, 333])
+def test_a_paged_list_is_read_to_its_end(spark, entries):
+    def read_page(number):
+        return [(f"entry {i}",) for i in range(entries)][20 * number - 20 : 20 * number]
+
+    found = read_pages(spark, read_page, "ref string", readers=3).collect()
+    assert sorted((r.page * 20 - 20 + r.pos, r.ref) for r in found) == [(i + 1, f"entry {i}") for i in range(entries)]
+
+
+def test_a_page_that_fails_fails_the_query(spark):
+    def read_page(number):
+        if number == 3:
+            raise OSError("page 3 is gone")
+        return [(number,)] * 20 if number < 5 else []
+
+    with pytest.raises(Exception, match="page 3 is gone"):
+        read_pages(spark, read_page, "n int").collect()
+
+
+def test_datasets_to_fetch(spark):
+    day = [dt.datetime(2024, 1, d) for d in range(1, 4)]
+    catalog = spark.createDataFrame([("new", day[0]), ("same", day[1]), ("changed", day[2]), ("New", day[0])], "ref string, updated_ts timestamp")
+    fetched = spark.createDataFrame([("same", day[1]), ("same", day[0]), ("changed", day[1]), ("gone", day[1])], "ref string, fetched_ts timestamp")
+    assert {r.ref: r.action for r in refresh_actions(catalog, fetched).collect()} == {"new": "fetch", "New": "fetch", "same": "keep", "changed": "refresh"}

@@ -2,13 +2,11 @@
 
 import os
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from tidelake.functions.columns import is_json, is_json_number_equal
 from tidelake.operators.ranking import dense_positions
 from tidelake.plans import ingest, reports, updates, users
-from tidelake.streaming.gate import _step
 from tidelake.streaming.updates import late_update_counts, window_counts
 
 
@@ -19,20 +17,6 @@ def test_ranks_are_whole_on_wide_tables(spark, scratch):
     assert tuple(found) == (1, 400_000, 400_000)
 
 
-def test_gate_orders_a_group_across_frames():
-    class State:
-        exists = False
-
-        def update(self, value):
-            self.value = value
-
-    rows = pd.DataFrame({"dataset": ["feed_a", "feed_a", "feed_b", "feed_b"], "update_id": [1, 3, 2, 4], "arrived_ts": [1, 3, 2, 4]})
-    run = _step(("feed_a", "feed_b"), ("arrived_ts", "update_id"))
-    whole = pd.concat(run((7,), iter([rows]), State()))
-    cut = pd.concat(run((7,), iter([rows[:2], rows[2:]]), State()))
-    assert cut.values.tolist() == whole.values.tolist() == [[7, 1, 2], [7, 2, 4]]
-
-
 def test_only_one_whole_json_value_counts(spark):
     cases = {'{"a":1}': True, '{"a":1} xyz': False, " 42 ": True, "42 abc": False, "42 43": False, "1,2": False, "1][1": False, "": False, None: False}
     frame = spark.createDataFrame([(x,) for x in cases], "v string")

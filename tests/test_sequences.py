@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidelake.operators.gate import gate_firings
 from tidelake.operators.sessions import sessionize
+from tidelake.streaming.gate import gate_stream
 
 
 def brute_gate(rows):
@@ -52,6 +53,26 @@ def test_gate_matches_sequential_loop(spark):
     assert sorted((r.k, r.firing_no, r.uid) for r in got.collect()) == want
 
 
+def test_gate_of_three_inputs_cut_into_batches(spark, scratch):
+    rng, start, rows, seen, want = random.Random(9), dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), [], {}, []
+    names = ("x", "y", "z")
+    for i in range(900):
+        rows.append((rng.choice([None, 0, 0, *range(1, 9)]), rng.choice([*names, "other"]), i, start + dt.timedelta(minutes=7 * (i // 3))))
+        tenant, name, *_ = rows[-1]
+        held, fired = seen.setdefault(tenant, (set(), []))
+        held |= {name} & set(names)
+        if len(held) == 3:
+            held.clear()
+            fired.append(i)
+            want.append((tenant, len(fired), i))
+    schema = "tenant_id long, dataset string, update_id long, arrived_ts timestamp"
+    for at in range(0, 900, 250):
+        spark.createDataFrame(rows[at : at + 250], schema).coalesce(1).write.mode("append").parquet(scratch + "/in")
+        gate_stream(spark.readStream.schema(schema).parquet(scratch + "/in"), scratch + "/out", scratch + "/log", names).awaitTermination()
+    found = spark.read.parquet(scratch + "/out").select("tenant_id", "firing_no", "update_id").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(want, key=repr)
+
+
 def test_sessions_match_sequential_loop(spark):
     rng = random.Random(3)
     t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)

@@ -46,7 +46,7 @@ def test_gate_state_survives_restart_between_inputs(spark, scratch):
         spark.createDataFrame(b, schema).write.mode("append").parquet(scratch + "/land")
         stream = spark.readStream.schema(schema).parquet(scratch + "/land")
         gate_stream(stream, scratch + "/fired", scratch + "/cp").awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(scratch + "/fired").collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(scratch + "/fired").select("tenant_id", "firing_no", "update_id").collect())
     assert got == [(1, 1, 4), (2, 1, 6)]
 
 

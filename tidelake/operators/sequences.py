@@ -4,7 +4,7 @@ A window partitioned by the key alone sends every row of a hot key (a crawler, a
 busy tenant) to one task. Here each key's rows are first cut into ordered buckets
 (for example hours of the ordering timestamp). Windows run per (key, bucket); a small
 table with one summary row per (key, bucket) carries what a bucket needs from the
-buckets before it: the previous row, and the running totals so far. That table is
+buckets before it: the previous row, or the greatest value so far. That table is
 ordered per key with a window whose size is the number of buckets, not of rows.
 """
 
@@ -59,31 +59,6 @@ def with_previous(
     return out
 
 
-def with_running_sum(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    bucket: Column,
-    value: str | Column,
-    out: str,
-) -> DataFrame:
-    """Add ``out``: the inclusive running sum of ``value`` along ``order`` per key."""
-    keys = list(keys)
-    b = df.withColumn("_bucket", bucket).withColumn("_v", value if isinstance(value, Column) else F.col(value))
-    w_in = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = b.withColumn("_local", F.sum("_v").over(w_in))
-    totals = b.groupBy(*keys, "_bucket").agg(F.sum("_v").alias("_t"))
-    w_b = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys],
-        F.col("_bucket").alias("_kb"),
-        F.coalesce(F.sum("_t").over(w_b), F.lit(0)).alias("_offset"),
-    )
-    cond = [local[k].eqNullSafe(offsets[f"_k_{k}"]) for k in keys] + [local["_bucket"] == offsets["_kb"]]
-    joined = local.join(offsets, cond, "left")
-    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).alias(out))
-
-
 def with_running_max(
     df: DataFrame,
     keys: Sequence[str],

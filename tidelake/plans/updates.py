@@ -87,7 +87,7 @@ def dataset_latest_update(spark: SparkSession, tables_dir: str, status_table: st
     """
     target = status_table or work_dir(spark, "status")
     status = merge_new(_updates(spark, tables_dir), target, "update_id", "arrived_ts",
-                       lambda now, new: merge_status(now, summarize_notices(new)))
+                       lambda now, new, _: merge_status(now, summarize_notices(new)))
     return status.select(
         "tenant_id", "dataset", F.col("latest.update_id").alias("update_id"),
         F.col("latest.updated_ts").alias("updated_ts"), F.col("latest.producer").alias("producer"),

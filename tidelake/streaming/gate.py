@@ -1,39 +1,14 @@
-"""The both-inputs gate as a stream, with per-key state across micro-batches."""
+"""The all-inputs gate as a stream, with each tenant's state kept across micro-batches."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-OUTPUT = "tenant_id long, firing_no int, update_id long"
-STATE = "seen array<string>, fired int"
-
-
-def _step(inputs: Sequence[str], order: Sequence[str]):
-    want = frozenset(inputs)
-
-    def run(key, frames, state):
-        seen, fired = (set(state.get[0]), state.get[1]) if state.exists else (set(), 0)
-        out = []
-        # Spark cuts a large group into several frames; their order only holds together.
-        rows = pd.concat(list(frames), ignore_index=True).sort_values(list(order), kind="mergesort")
-        for row in rows.itertuples(index=False):
-            if row.dataset not in want:
-                continue
-            seen.add(row.dataset)
-            if seen >= want:
-                fired += 1
-                out.append((key[0], fired, row.update_id))
-                seen = set()
-        state.update((sorted(seen), fired))
-        if out:
-            yield pd.DataFrame(out, columns=["tenant_id", "firing_no", "update_id"])
-
-    return run
+from ..operators.gate import gate_rows, gate_states, gate_transitions
 
 
 def gate_stream(
@@ -45,19 +20,33 @@ def gate_stream(
 ) -> StreamingQuery:
     """Fire once per tenant each time every input changed since the last firing.
 
-    State per tenant (inputs seen since the last firing, firings so far) lives in the
-    checkpoint, so a restart between an A and its B still fires. Rows are taken in
-    arrival order within a micro-batch; no row is dropped as late.
+    Firings go to the table ``sink`` (tenant_id, firing_no, update_id, and the ``batch`` that found
+    them). Each micro-batch leaves the state of all tenants beside the checkpoint, where the next one
+    finds it, so a restart between an A and its B still fires. A repeated micro-batch replaces what it
+    wrote. Rows are taken in arrival order within a micro-batch; no row is dropped as late, and a
+    tenant with very many rows is spread out by hours.
     """
-    cols = list(dict.fromkeys(["tenant_id", "dataset", "update_id", *order]))
-    rows = updates.where(updates["dataset"].isin(*inputs)).select(*cols)
-    fired = rows.groupBy("tenant_id").applyInPandasWithState(
-        _step(inputs, order), OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    columns = list(dict.fromkeys(["tenant_id", "dataset", "update_id", *order]))
+    gate = dict(key="tenant_id", input_col="dataset", inputs=inputs, order=order, bucket=F.date_trunc("hour", order[0]))
+    states = checkpoint.rstrip("/") + "_states"
+
+    def per_batch(batch: DataFrame, number: int) -> None:
+        spark, found = batch.sparkSession, gate_transitions(batch, **gate)
+        if number:
+            # A state from before is a transition that leads to itself from everywhere, ahead of all others.
+            before = spark.read.parquet(f"{states}/{number - 1}")
+            every = [F.array_repeat(c, (1 << len(inputs)) - 1).alias(to) for c, to in (("left", "leaves"), ("left_fired", "fires"))]
+            found = found.unionByName(before.select("key", F.lit(None).cast("timestamp").alias("bucket"), *every))
+        passed = gate_states(found).persist()
+        fired = gate_rows(batch, passed.where(F.col("bucket").isNotNull()), **gate)
+        fired.select("tenant_id", "firing_no", "update_id").write.mode("overwrite").parquet(f"{sink}/batch={number}")
+        last = passed.groupBy("key").agg(F.max_by(F.struct("left", "left_fired"), F.coalesce("bucket", F.lit("0001-01-01").cast("timestamp"))).alias("last"))
+        last.select("key", "last.*").write.mode("overwrite").parquet(f"{states}/{number}")
+        passed.unpersist()
+
     return (
-        fired.writeStream.format("parquet")
-        .outputMode("append")
+        updates.select(*columns).writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(sink)
+        .start()
     )
