@@ -59,15 +59,23 @@ class PartVisitor:
         return F.struct(F.when(tokens.isNull(), escape(part["text"])).otherwise(mark).alias("shown"), F.when(tokens.isNotNull(), attachment).alias("attachment"))
 
 
+def _text_part() -> list[tuple[str, str, Column]]:
+    """The fields of a part that holds the column ``text``, null as empty."""
+    fields = [x.split(":") for x in PART.removeprefix("array<struct<").removesuffix(">>").split(",")]
+    known = {"type": F.lit("text"), "text": F.coalesce("text", F.lit(""))}
+    return [(name, kind, known.get(name, F.lit(None))) for name, kind in fields]
+
+
 def format_turns(turns: DataFrame, visitor: PartVisitor | None = None) -> DataFrame:
     """Format turns of (conv_id, turn, role, and ``parts`` or else ``text``), one row each.
 
     A conversation is its rows' ``formatted`` in the order of ``turn``, null first, then of
     ``formatted`` itself. Parts stand on lines of their own. ``loss_start`` and ``loss_length`` give the
-    characters that an assistant's turn is trained on; they are null for other roles.
+    characters that an assistant's turn is trained on; they are null for other roles. A null text or
+    role is an empty one.
     """
     visitor = visitor or PartVisitor()
-    parts = F.col("parts") if "parts" in turns.columns else F.from_json(F.to_json(F.array(F.struct(F.lit("text").alias("type"), F.coalesce("text", F.lit("")).alias("text")))), PART)
+    parts = F.col("parts") if "parts" in turns.columns else F.array(F.struct(*[c.cast(kind).alias(name) for name, kind, c in _text_part()]))
     flat = turns.select("conv_id", "turn", "role", F.transform(parts, visitor.visit).alias("flat"))
     head = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(SAYS))
     content = F.coalesce(F.array_join("flat.shown", "\n"), F.lit(""))

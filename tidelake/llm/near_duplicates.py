@@ -179,13 +179,13 @@ def keep_first(docs: DataFrame, folder: str) -> DataFrame:
     Null ids count as the largest. Ids may repeat: a row is known by its id and its text's hash,
     and rows that share both are copies, of which one stays.
     """
-    key = ["_id", "_hash"]
-    keyed = docs.withColumns({"_id": F.coalesce("doc_id", F.lit((1 << 63) - 1)), "_hash": F.md5(F.coalesce("text", F.lit("")))})
+    key = ["id", "hash"]
+    keyed = docs.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), F.md5(F.coalesce("text", F.lit(""))).alias("hash"), "text", F.struct(*docs.columns).alias("row"))
     marked = write_fingerprints(keyed, key, f"{folder}/fingerprints")
     rooted = fingerprint_roots(marked.groupBy("fp").agg(F.min(F.struct(*key)).alias("first")), f"{folder}/links")
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
     # Copies go before the join, so that many of them with one key never meet in one task.
-    return keyed.dropDuplicates(key).join(firsts, key, "left_semi").select(*docs.columns)
+    return keyed.drop("text").dropDuplicates(key).join(firsts, key, "left_semi").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
