@@ -1,10 +1,12 @@
 """Reject poor documents with cutoffs that provably spare good ones.
 
-Each rule measures one thing and rejects what lies above a cutoff. Cutoffs are chosen per
-language from fixed ladders, on documents labelled good: the strictest one for which an exact
-binomial test shows that it rejects no more than the allowed share of good documents. The
-test's level is divided by the number of cutoffs tried, so all chosen cutoffs hold together
-with the stated confidence. A language with too few labels gets no cutoff and loses nothing.
+Each rule measures one thing and rejects what lies above a cutoff. The rules' cutoffs go up and
+down together, on a ladder of fixed levels, and each language gets the strictest level that is safe.
+An exact binomial test on documents labelled good shows whether a level rejects no more than the
+allowed share of them. Levels are tested from the laxest on, up to the first that fails, so that the
+tests of one ladder need no correction; the error is divided by the number of languages. So all
+chosen cutoffs hold together with the stated confidence. A language with too few labels gets no
+cutoffs and loses nothing: to allow 1 % in each of five languages takes 459 good documents of it.
 """
 
 from __future__ import annotations
@@ -16,22 +18,24 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidelake.llm.texts import with_text_column
 from tidelake.session import read_table, work_dir
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long"
+LEVELS = 4
 NAMES = [x.split()[0] for x in MEASURES.split(", ")]
 
 
 def rules() -> dict[str, tuple[Column, list[float]]]:
-    """Each rule's measure of a document and the ladder of cutoffs it may take."""
+    """Each rule's measure of a document and its cutoffs at each level, the laxest first."""
     words, lines = (F.greatest(F.col(c), F.lit(1)) for c in ("n_words", "n_lines"))
     return {
-        "symbols_a_word": (F.col("n_symbols") / words, [0.1, 0.3, 1.0, 2.0]),
-        "repeated_lines": (F.col("n_dup_lines") / lines, [0.3, 0.5, 0.7, 0.9]),
-        "long_words": (F.col("word_chars") / words, [8.0, 10.0, 12.0, 15.0]),
-        "short_words": (-F.col("word_chars") / words, [-3.5, -3.0, -2.5]),
+        "symbols_a_word": (F.col("n_symbols") / words, [2.0, 1.0, 0.3, 0.1]),
+        "repeated_lines": (F.col("n_dup_lines") / lines, [0.9, 0.7, 0.5, 0.3]),
+        "long_words": (F.col("word_chars") / words, [15.0, 12.0, 10.0, 8.0]),
+        "short_words": (-F.col("word_chars") / words, [-2.0, -2.5, -3.0, -3.5]),
     }
 
 
@@ -82,22 +86,30 @@ def chance_of_so_few(rejected: pd.Series, n: pd.Series, share: pd.Series) -> pd.
     return pd.Series([tail(int(k), int(m), p) for k, m, p in zip(rejected, n, share)], dtype="float64")
 
 
+def over(cutoff) -> Column:
+    """Whether a document breaks any rule, given each rule's ``cutoff`` by its name."""
+    found = F.lit(False)
+    for name, (value, _) in rules().items():
+        found = found | F.coalesce(value > cutoff(name), F.lit(False))
+    return found
+
+
 def safe_cutoffs(good: DataFrame, share: float = 0.01, confidence: float = 0.95) -> DataFrame:
-    """Per ``lang``, the strictest safe cutoff of each rule, as the map ``cutoffs``.
+    """Per ``lang``, the strictest safe cutoffs, as the map ``cutoffs`` from rule to cutoff.
 
     ``good`` has a row per document labelled good: lang (null is a language) and measures.
-    With ``confidence``, in every language all rules together reject at most ``share`` of good
-    documents: each rule may take an equal part of it.
+    With ``confidence``, in every language all rules together reject at most ``share`` of good documents.
     """
-    known = rules()
+    levels = [{name: ladder[i] for name, (_, ladder) in rules().items()} for i in range(LEVELS)]
     tried = F.array(*(
-        F.struct(F.lit(name).alias("rule"), F.lit(c).alias("cutoff"), (value > c).cast("int").alias("rejected"))
-        for name, (value, ladder) in known.items() for c in ladder
+        F.struct(F.lit(i).alias("level"), F.create_map(*[F.lit(x) for pair in level.items() for x in pair]).alias("cutoffs"), over(lambda name, level=level: F.lit(level[name])).cast("int").alias("rejected"))
+        for i, level in enumerate(levels)
     ))
-    counts = good.select("lang", "measures.*").select("lang", F.explode(tried).alias("x")).groupBy("lang", "x.rule", "x.cutoff").agg(F.sum("x.rejected").alias("rejected"), F.count("*").alias("n"))
-    tests = good.agg((F.count_distinct("lang") + 1).alias("langs")).select((F.col("langs") * sum(len(x) for _, x in known.values())).alias("tests"))
-    tested = counts.withColumn("p", F.pandas_udf(chance_of_so_few, "double")("rejected", "n", F.lit(share / len(known)))).join(F.broadcast(tests))
-    return tested.where(F.col("p") <= (1 - confidence) / F.col("tests")).groupBy("lang", "rule").agg(F.min("cutoff").alias("cutoff")).groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    counts = good.select("lang", "measures.*").select("lang", F.inline(tried)).groupBy("lang", "level").agg(F.first("cutoffs").alias("cutoffs"), F.sum("rejected").alias("rejected"), F.count("*").alias("n"))
+    langs = F.count("*").over(Window.partitionBy("level"))
+    tested = counts.withColumn("p", F.pandas_udf(chance_of_so_few, "double")("rejected", "n", F.lit(share))).withColumn("passed", F.col("p") <= (1 - confidence) / langs)
+    so_far = F.min("passed").over(Window.partitionBy("lang").orderBy("level"))
+    return tested.withColumn("safe", so_far).where("safe").groupBy("lang").agg(F.max_by("cutoffs", "level").alias("cutoffs"))
 
 
 def base_failed() -> Column:
@@ -108,11 +120,8 @@ def base_failed() -> Column:
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to rows with lang and the measures as columns."""
     safe = cutoffs.select(F.col("lang").alias("_lang"), F.col("cutoffs").alias("_cutoffs"))
-    over = [F.coalesce(value > F.col("_cutoffs")[name], F.lit(False)) for name, (value, _) in rules().items()]
     found = measured.join(safe, F.col("lang").eqNullSafe(F.col("_lang")), "left").withColumn("base_failed", base_failed())
-    rejected = F.col("base_failed")
-    for rule in over:
-        rejected = rejected | rule
+    rejected = F.col("base_failed") | over(lambda name: F.col("_cutoffs")[name])
     return found.withColumn("kept", ~rejected).drop("_lang", "_cutoffs")
 
 
@@ -128,7 +137,11 @@ def measured_and_cutoffs(docs: DataFrame, labels: DataFrame, folder: str) -> tup
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with their columns as they were."""
+    """The rows of ``docs`` that the rules keep, with their columns as they were.
+
+    Null and empty texts have no words and go. An empty table stays one, and without labels only the
+    fixed rule counts.
+    """
     _, cutoffs = measured_and_cutoffs(docs, labels, folder)
     packed = docs.select(F.struct(*docs.columns).alias("row"), "lang", "text")
     return judge(with_measures(packed, "row", "lang").select("row", "lang", "measures.*"), cutoffs).where("kept").select("row.*")
