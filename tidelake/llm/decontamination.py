@@ -33,8 +33,12 @@ def rarest_words(items: list[list[bytes]], seen: dict[bytes, int]) -> dict[bytes
     """Where to look: word -> (item, place) of the rarest word of each window, the first of equals."""
     index: dict[bytes, set[tuple[int, int]]] = defaultdict(set)
     for item, words in enumerate(items):
-        size = min(WINDOW, len(words))
+        size, known = min(WINDOW, len(words)), set()
         for start in range(len(words) - size + 1 if words else 0):
+            window = tuple(words[start : start + size])
+            if window in known:  # an item may repeat itself; one place finds all that is equal
+                continue
+            known.add(window)
             place = min(range(start, start + size), key=lambda i: (seen.get(words[i], 0), words[i], i))
             index[words[place]].add((item, place))
     return {word: sorted(places) for word, places in index.items()}
@@ -119,7 +123,10 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, folder: str, keep:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``docs`` without a benchmark window, with their columns as they were."""
+    """The rows of ``docs`` without a benchmark window, with their columns as they were.
+
+    Null texts have no words and stay. An empty table, or an empty benchmark, changes nothing.
+    """
     packed = docs.select(F.struct(*docs.columns).alias("row"), "text")
     return mark_contamination(packed, benchmark, folder, ["row"]).where(F.size("found.hits") == 0).select("row.*")
 

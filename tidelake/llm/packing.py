@@ -117,7 +117,7 @@ def place_pieces(pieces: DataFrame, groups: int, window: int = WINDOW) -> DataFr
             yield from pa.table(placed, ["piece", "sequence_id", "offset"]).to_batches()
 
     known = pieces.select("piece", "doc_id", "start", "length", "tie")
-    return known.repartition(groups, "doc_id", "start").mapInArrow(pack, PLACE)
+    return known.repartition(groups, "piece").mapInArrow(pack, PLACE)
 
 
 def pack_documents(docs: DataFrame, folder: str, tokenizer: str | None = None, window: int = WINDOW) -> DataFrame:

@@ -10,6 +10,8 @@ import numpy as np
 
 END_ID = 2
 WORD_TOKENIZER = "word_bpe_49k.json"
+#: Bytes of the longest words that are remembered. A text without blanks is one word, and seldom comes again.
+LONGEST_KEPT = 48
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -37,7 +39,8 @@ class WordIds(dict):
             ids = np.array([t.id for t in self.model.tokenize(text.lower().translate(self.latin))], "<u4").tobytes()
         else:
             ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
-        self[word] = ids
+        if len(word) <= LONGEST_KEPT:
+            self[word] = ids
         return ids
 
 
@@ -47,7 +50,7 @@ class TokenEncoder:
     Such a tokenizer gives a text the ids of its blank-separated words in a row, so each
     distinct word is encoded once and looked up afterwards; a word of plain letters goes
     straight to the model. The cache is emptied once it holds ``max_words`` words, which
-    bounds memory on any corpus.
+    bounds memory on any corpus, as long words aren't kept.
     """
 
     def __init__(self, path: str, end_id: int = END_ID, max_words: int = 1_000_000):
