@@ -282,7 +282,9 @@ def test_bk_tree_finds_all_groups():
     assert len(set(group.tolist())) >= 30
 
 
-def test_repeats_equal_all_strings(docs, no_docs, scratch):
+@pytest.mark.parametrize("crowd", [4096, 1])
+def test_repeats_equal_all_strings(docs, no_docs, scratch, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     found = {r.doc_id: r for r in repeats.remove_repeats(docs, f"{scratch}/a").collect()}
     seen = set()
     for doc_id, text in sorted(texts_of(docs).items(), key=lambda x: repeats.LAST if x[0] is None else x[0]):

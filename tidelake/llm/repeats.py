@@ -7,7 +7,8 @@ one anchor. Where all segments of an anchor are copies, the smallest document ke
 Where they differ, one copy of each is sent to the anchor's task. There the collection's
 Burrows-Wheeler transform is built column by column: each round inserts one symbol of every
 segment, at the rank that the last one implies. That leaves equal strings next to each other,
-and the smallest document among them keeps its copy.
+and the smallest document among them keeps its copy. Anchors with very many different segments would
+fill a task, so theirs are compared string by string, each known by its hash, all over the cluster.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from tidelake.session import read_table, work_dir
 LENGTH, ANCHOR = 50, 20
 #: Bytes of texts in a block and of those searched for anchors at once, anchors that meet in one task, segments sorted together.
 BLOCK, CHUNK, TASK_ANCHORS, COLLECTION = 4_000_000, 60_000, 2_000_000, 1024
+#: Different segments of one anchor that a task takes; those of others are compared string by string, in so many parts.
+CROWD, PARTS = 4096, 16
 LAST = (1 << 63) - 1
 INDEX = "block long, file string, offset long, length long, size long"
 COMPARED = "block long, codes binary, leasts binary, anchor long, code long, least long, most long, place long, send boolean"
@@ -244,7 +247,7 @@ def compared_segments(index: DataFrame, folder: str, tasks: int) -> DataFrame:
             none = [None] * len(part)
             yield batch((np.array(blocks)[owner[part]], none, none, key[part], code[part], lowest[part], highest[part], place[part], sends[part]), COMPARED)
 
-    with_anchors = index.join(shared_anchors(index, folder, tasks), "block", "left")
+    with_anchors = index.join(shared_anchors(index, folder, tasks).hint("merge"), "block", "left")
     return over_texts(with_anchors, folder, collect, sent, "anchors").repartition(tasks, "task").mapInArrow(match, COMPARED)
 
 
@@ -296,12 +299,9 @@ def earliest(segments: list[bytes], docs: np.ndarray) -> list[np.ndarray]:
     return np.split(least[by_start], np.cumsum([len(x) - LENGTH + 1 for x in segments])[:-1])
 
 
-def earliest_holders(compared: DataFrame, index: DataFrame, folder: str) -> DataFrame:
-    """(anchor, code, least, first, last): the smallest document with strings of a segment that differs from others.
-
-    Starts whose strings no smaller document has than any holder's are left out.
-    """
-    sent, found = "anchor long, code long, smallest long, largest long, segment binary", "anchor long, code long, least long, first long, last long"
+def sent_segments(sends: DataFrame, index: DataFrame, folder: str) -> DataFrame:
+    """Fetch the segments that rows of ``COMPARED`` stand for, with their smallest and largest document."""
+    sent = "anchor long, code long, smallest long, largest long, segment binary"
 
     def collect(block, ids, texts, wanted):
         whole = b"".join(texts)
@@ -309,6 +309,30 @@ def earliest_holders(compared: DataFrame, index: DataFrame, folder: str) -> Data
             part = [(*x.values(), x["place"] >> 7) for x in wanted[a : a + 20_000]]
             yield batch([(anchor, code, least, most, whole[at : at + (place & 127)]) for anchor, code, least, most, place, at in part], sent)
 
+    wanted = sends.groupBy("block").agg(F.collect_list(F.struct("anchor", "code", "least", "most", "place")).alias("wanted"))
+    return over_texts(index.join(wanted.hint("merge"), "block"), folder, collect, sent, "wanted")
+
+
+def crowded_holders(segments: DataFrame) -> DataFrame:
+    """The same as ``earliest_holders``, for anchors with very many segments: a row for each string."""
+    starts = F.sequence(F.lit(0), F.length("segment") - LENGTH)
+    strings = segments.select(
+        "anchor", "code", "smallest", "largest", F.pmod("code", F.lit(PARTS)).alias("part"),
+        F.posexplode(F.transform(starts, lambda i: F.md5(F.substr("segment", i + 1, F.lit(LENGTH))))).alias("start", "string"))
+    # Partial sums come before the shuffle, and a string that very many segments have is met in parts.
+    least = strings.groupBy("string").agg(F.min("smallest").alias("least"), F.max("largest").alias("most")).where("least < most")
+    parts = F.explode(F.array(*[F.lit(i).cast("long") for i in range(PARTS)])).alias("part")
+    held = strings.join(least.select("string", "least", parts).hint("merge"), ["string", "part"]).where("least < largest")
+    return held.select("anchor", "code", "least", F.col("start").cast("long").alias("first"), F.col("start").cast("long").alias("last"))
+
+
+def earliest_holders(compared: DataFrame, index: DataFrame, folder: str) -> DataFrame:
+    """(anchor, code, least, first, last): the smallest document with strings of a segment that differs from others.
+
+    Starts whose strings no smaller document has than any holder's are left out.
+    """
+    found = "anchor long, code long, least long, first long, last long"
+
     def compare(batches):
         several, out = [], []
         for row in chain(rows(batches, "anchor", "code", "smallest", "largest", "segment"), [None]):
@@ -323,9 +347,15 @@ def earliest_holders(compared: DataFrame, index: DataFrame, folder: str) -> Data
             if row:
                 several.append(row)
 
-    wanted = compared.where("send").groupBy("block").agg(F.collect_list(F.struct("anchor", "code", "least", "most", "place")).alias("wanted"))
-    segments = over_texts(index.join(wanted, "block"), folder, collect, sent, "wanted")
-    return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, found)
+    sends, spark = compared.where("send"), compared.sparkSession
+    sends.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor").write.parquet(f"{folder}/crowded")
+    crowded = spark.read.parquet(f"{folder}/crowded")
+    alone = sent_segments(sends.join(crowded, "anchor", "left_anti"), index, folder)
+    holders = alone.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, found)
+    if crowded.isEmpty():
+        return holders
+    sent_segments(sends.join(crowded, "anchor", "left_semi"), index, folder).write.parquet(f"{folder}/crowded_segments")
+    return holders.unionByName(crowded_holders(spark.read.parquet(f"{folder}/crowded_segments")))
 
 
 def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
@@ -374,7 +404,7 @@ def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
             out.append((doc_id if doc_id < LAST else None, len(data), len(data) - len(kept), n, kept))
         yield batch(out, LEFT)
 
-    return over_texts(index.join(copies, "block", "left").join(parts, "block", "left"), folder, cut, LEFT, "copies", "parts")
+    return over_texts(index.join(copies.hint("merge"), "block", "left").join(parts.hint("merge"), "block", "left"), folder, cut, LEFT, "copies", "parts")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
