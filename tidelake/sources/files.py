@@ -19,26 +19,43 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _listing(spark: SparkSession, root: str, nested: bool) -> DataFrame:
-    """``name`` (relative to ``root``) and ``size_bytes`` of all files, whatever their names start with."""
+    """``name`` (relative to ``root``) and ``size_bytes`` of all files, whatever their names start with.
 
-    def run(batches):
+    One task lists ``root`` itself; the folders in it are dealt out and walked side by side.
+    """
+
+    def found(store, base: str, folder: str):
+        """Files and folders in ``folder``, named relative to ``base``; folders have no size."""
         from pyarrow import fs
 
+        inside = store.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        for at in range(0, len(inside), 10_000):
+            part = [x for x in inside[at : at + 10_000] if x.type == fs.FileType.Directory or not x.base_name.startswith(UNFINISHED)]
+            sizes = pa.array([None if x.type == fs.FileType.Directory else x.size for x in part], pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array([x.path[len(base) + 1 :] for x in part], pa.string()), sizes], ["name", "size_bytes"])
+
+    def top(batches):
+        store, base = open_store(root)
+        if sum(batch.num_rows for batch in batches):
+            yield from found(store, base.rstrip("/"), base.rstrip("/"))
+
+    def walk(batches):
         store, base = open_store(root)
         base = base.rstrip("/")
-        folders = [base] if sum(batch.num_rows for batch in batches) else []
-        while folders:
-            found = store.get_file_info(fs.FileSelector(folders.pop(), allow_not_found=True))
-            if nested:
-                folders += [x.path for x in found if x.type == fs.FileType.Directory]
-            files = [x for x in found if x.type == fs.FileType.File and not x.base_name.startswith(UNFINISHED)]
-            for at in range(0, len(files), 10_000):
-                part = files[at : at + 10_000]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([x.path[len(base) + 1 :] for x in part]), pa.array([x.size for x in part], pa.int64())], ["name", "size_bytes"]
-                )
-
-    return spark.range(0, 1, numPartitions=1).mapInArrow(run, "name string, size_bytes long")
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            while waiting:
+                here = waiting.pop()
+                yield here.filter(here.column(1).is_valid())
+                for name in here.filter(here.column(1).is_null()).column(0).to_pylist():
+                    waiting += found(store, base, f"{base}/{name}")
+
+    listed = spark.range(0, 1, numPartitions=1).mapInArrow(top, "name string, size_bytes long")
+    if not nested:
+        return listed.where(F.col("size_bytes").isNotNull())
+    # By number: names are short and folders may be deep, so the partitions mustn't be merged.
+    return listed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "name").mapInArrow(walk, "name string, size_bytes long")
 
 
 def with_content(files: DataFrame, root: str) -> DataFrame:

@@ -30,22 +30,19 @@ def land_new_runs(
     spark = runs.sparkSession
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        winners = run_winners(batch).select("name", "fetch_id", "ref", "ordinal", "fetched_ts", "content")
-        first = winners.groupBy(F.col("name").alias("_n")).agg(
-            F.min(F.struct("fetched_ts", "fetch_id")).alias("_f")
-        )
-        picked = winners.join(
-            first, (winners["name"] == first["_n"]) & (winners["fetch_id"] == first["_f.fetch_id"])
-        ).drop("_n", "_f")
-        fresh = picked.join(existing, picked["name"] == existing["name"], "left_anti")
+        winners = run_winners(batch.drop("content"))
+        row = F.struct("fetch_id", "ref", "ordinal", "fetched_ts")
+        first = winners.groupBy("name").agg(F.min_by(row, F.struct("fetched_ts", "fetch_id")).alias("first")).select("name", "first.*")
+        fresh = first.join(existing, "name", "left_anti")
         before = _landed_before(spark, landed_root, batch_id)
         if before is not None:
             fresh = fresh.join(before, "name", "left_anti")
-        fresh = fresh.withColumn("length", F.octet_length("content").cast("bigint")).persist()
+        # Only now that the names are chosen are their bytes fetched.
+        held = batch.select("fetch_id", "ordinal", F.col("member").alias("name"), "content")
+        files = fresh.join(held, ["fetch_id", "ordinal", "name"])
         staged = f"{landed_root}_manifests/batch_id={batch_id}"
-        land_and_record(fresh.select("name", "content"), zone_root, staged)
-        fresh.drop("content").write.mode("overwrite").parquet(f"{landed_root}/batch_id={batch_id}")
-        fresh.unpersist()
+        landed = land_and_record(files.select("name", "content"), zone_root, staged)
+        fresh.join(landed.select("name", "length"), "name").write.mode("overwrite").parquet(f"{landed_root}/batch_id={batch_id}")
 
     return (
         runs.writeStream.foreachBatch(per_batch)
