@@ -5,10 +5,11 @@ import random
 import re
 import string
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
-from tidelake.llm import chat, decontamination, near_duplicates, packing, quality, secrets
+from tidelake.llm import chat, decontamination, near_duplicates, packing, quality, secrets, token_files
 from tidelake.llm.tokens import LONGEST_KEPT, TokenEncoder, tokenizer_path
 
 SAID = "conv_id long, turn long, role string, text string"
@@ -111,6 +112,32 @@ def test_pieces_without_ids_are_spread_over_groups(spark, scratch, monkeypatch):
     assert sum(sizes) == 600 and len(sizes) == 6 and max(sizes) < 200
 
 
+def test_stretches_of_ids_join_to_all_documents(spark, scratch):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "some words of a long text, " * 60_000), (None, None), (3, "end")], "doc_id long, text string")
+    token_files.write_token_files(docs, f"{scratch}/a")
+    encoder = TokenEncoder(tokenizer_path())
+    whole = np.concatenate([encoder.encode(r.text) for r in docs.orderBy(docs.doc_id.asc_nulls_first()).collect()])
+    found = sorted(token_files.read_ids(spark, f"{scratch}/a").collect())
+    ids = [np.frombuffer(r.ids, "<u4") for r in found]
+    assert len(ids) > 3 and [r.start for r in found] == np.cumsum([0, *map(len, ids)])[:-1].tolist()
+    assert (np.concatenate(ids) == whole).all()
+    assert token_files.read_ids(spark, f"{scratch}/a").where("start < 0").count() == 0
+    token_files.write_token_files(docs.limit(0), f"{scratch}/b")
+    assert token_files.read_ids(spark, f"{scratch}/b").count() == 0
+
+
+def test_damage_within_a_stretch_is_noticed():
+    ids = np.random.default_rng(2).zipf(1.3, 300_000).clip(0, 999).astype("<u4")
+    coder = token_files.BlockCoder(token_files.quantise(np.bincount(ids, minlength=1000)))
+    block = bytearray(coder.encode(ids, [7], [len(ids)]))
+    read = lambda at, size: bytes(block[at : at + size])
+    assert (np.concatenate([coder.decode_stretch(read, len(block), i) for i in range(3)]) == ids).all()
+    block[-2000] ^= 1
+    with pytest.raises(ValueError, match="damaged"):
+        coder.decode_stretch(read, len(block), 2)
+    assert (coder.decode_stretch(read, len(block), 0) == ids[: token_files.CHECKPOINT * token_files.LANES]).all()
+
+
 def test_long_words_are_not_remembered():
     encoder = TokenEncoder(tokenizer_path())
     texts = ["中文" * 400 + str(i) for i in range(5)] + ["ab " * 9]

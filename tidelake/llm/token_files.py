@@ -17,6 +17,7 @@ from __future__ import annotations
 import struct
 import uuid
 import zlib
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -109,20 +110,48 @@ class BlockCoder:
         null, doc_ids, lengths = take("u1", docs), take("<i8", docs), take("<u4", docs)
         places, states = take("<u4", marks), take("<u8", marks * lanes).reshape(marks, lanes)
         words = take("<u4", n_words)
-        place, state = int(places[first_checkpoint]), states[first_checkpoint].astype(np.uint64)
-        begin = first_checkpoint * CHECKPOINT * lanes
-        out, mask = np.empty(n - begin, "<u4"), np.uint64((1 << int(self.scale)) - 1)
-        for start in range(0, n - begin, lanes):
-            x = state[: min(lanes, n - begin - start)]
+        out, _ = self._tokens(states[first_checkpoint], words[int(places[first_checkpoint]) :], n - first_checkpoint * CHECKPOINT * lanes)
+        return out, [None if z else int(x) for z, x in zip(null, doc_ids)], lengths
+
+    def _tokens(self, state: np.ndarray, words: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The next ``count`` tokens from the lanes' states on, and the states after them."""
+        state, place, lanes = state.astype(np.uint64), 0, len(state)
+        out, mask = np.empty(count, "<u4"), np.uint64((1 << int(self.scale)) - 1)
+        for start in range(0, count, lanes):
+            x = state[: min(lanes, count - start)]
             slot = x & mask
             token = self.symbol[slot]
             out[start : start + len(x)] = token
             x = self.freq[token] * (x >> self.scale) + slot - self.first[token]
             low = np.flatnonzero(x < LOW)
+            if place + len(low) > len(words):
+                raise ValueError("damaged block of token ids")
             x[low] = x[low] << np.uint64(32) | words[place : place + len(low)]
             place += len(low)
             state[: len(x)] = x
-        return out, [None if z else int(x) for z, x in zip(null, doc_ids)], lengths
+        return out, state
+
+    def decode_stretch(self, read: Callable[[int, int], bytes], length: int, number: int) -> np.ndarray:
+        """The ids between a block's checkpoint ``number`` and the next, or its end.
+
+        ``read`` gives bytes of the block, which is ``length`` long, from an offset on; only the
+        stretch's own are read. Its lanes must end in the states of the next checkpoint, or at the
+        end in those that encoding began with, so damage doesn't stay hidden.
+        """
+        magic, crc, n, lanes, marks, docs, n_words = HEADER.unpack(read(0, HEADER.size))
+        if magic != b"RANS" or crc != self.crc:
+            raise ValueError("not a block of this frequency table")
+        places_at = HEADER.size + 13 * docs
+        states_at, last = places_at + 4 * marks, number + 1 == marks
+        places = np.frombuffer(read(places_at + 4 * number, 4 if last else 8), "<u4").tolist()
+        states = np.frombuffer(read(states_at + 8 * lanes * number, 8 * lanes * (1 if last else 2)), "<u8").reshape(-1, lanes)
+        begin, end = places[0], n_words if last else places[1]
+        words = np.frombuffer(read(length - 4 - 4 * (n_words - begin), 4 * (end - begin)), "<u4")
+        done = number * CHECKPOINT * lanes
+        ids, after = self._tokens(states[0], words, min(n - done, CHECKPOINT * lanes))
+        if (after != (LOW if last else states[1])).any():
+            raise ValueError("damaged block of token ids")
+        return ids
 
 
 def packed_kind(vocabulary: int) -> str:
@@ -199,15 +228,42 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     ordered.select("doc_id", "ids").mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
 
 
+def stored_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each block lies, its number of ids, and as ``start`` the number of ids in all blocks before it."""
+    index = spark.read.parquet(f"{folder}/index")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    files = index.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    return index.join(files, "part").select("file", "offset", "length", "n_tokens", (F.col("start") + F.col("before")).alias("start"))
+
+
+def read_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """All ids in stretches: ``start``, the number of ids before a stretch, and its ``ids`` (little-endian, 32 bits).
+
+    A stretch goes from one checkpoint to the next, so that the ids of one very long document are
+    read by many tasks.
+    """
+    stretch = CHECKPOINT * LANES
+    number = F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n_tokens") / stretch) - 1)).alias("number")
+    stretches = stored_blocks(spark, folder).select("file", "offset", "length", "start", number)
+
+    def read(batches):
+        store, base = open_store(folder)
+        with store.open_input_file(f"{base}/table") as f:
+            coder = BlockCoder(np.frombuffer(f.read(), "<u4"))
+        for file, offset, length, start, number in rows(batches, "file", "offset", "length", "start", "number"):
+            with store.open_input_file(f"{base}/{file}") as f:
+                ids = coder.decode_stretch(lambda at, size: f.read_at(size, offset + at), length, number)
+            yield pa.RecordBatch.from_arrays([pa.array([start + number * stretch]), pa.array([ids.tobytes()])], ["start", "ids"])
+
+    return stretches.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file", "offset", "number").mapInArrow(read, "start long, ids binary")
+
+
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document: doc_id, start, n_tokens and the CRC-32 of its ids (little-endian, 32 bits).
 
     ``start`` counts the ids of all documents before it. Any number of tasks share the blocks.
     """
-    index = spark.read.parquet(f"{folder}/index")
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    files = index.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    blocks = index.join(files, "part").select("file", "offset", "length", (F.col("start") + F.col("before")).alias("start"))
+    blocks = stored_blocks(spark, folder)
 
     def read(batches):
         store, base = open_store(folder)
