@@ -300,6 +300,20 @@ def test_repeats_equal_all_strings(docs, no_docs, scratch, monkeypatch, crowd):
     assert repeats.remove_repeats(no_docs, f"{scratch}/b").count() == 0
 
 
+def test_strings_of_a_crowd_travel_packed(spark, scratch, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 20)
+    line, rng = "All rights to this text are with those who wrote it, in every land. ", np.random.default_rng(5)
+    texts = [(i, line + "".join(map(chr, rng.integers(97, 123, 40)))) for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(2)
+    repeats.store_texts(docs, scratch)
+    index = spark.read.parquet(f"{scratch}/index")
+    compared = repeats.compared_segments(index, scratch, 1).persist()
+    assert compared.where("places is not null").count() == index.count()
+    held = repeats.crowded_strings(compared, index, scratch, 1).collect()
+    assert 0 < len(held) <= index.count()
+    assert all(set(np.frombuffer(r.leasts, "<i8")) <= set(range(300)) for r in held)
+
+
 def test_archives_read_back(spark, scratch):
     long = "é" * 80
     rows = [(3, "http://a/ b", long), (1, None, long), (1, None, long), (2, "u", None), (5, "u", "short"), (6, "u", "short"), (None, "u", long)]

@@ -9,6 +9,7 @@ Burrows-Wheeler transform is built column by column: each round inserts one symb
 segment, at the rank that the last one implies. That leaves equal strings next to each other,
 and the smallest document among them keeps its copy. Anchors with very many different segments would
 fill a task, so theirs are compared string by string, each known by its hash, all over the cluster.
+Blocks send those hashes packed, once for each string that they hold.
 """
 
 from __future__ import annotations
@@ -29,25 +30,47 @@ from tidelake.session import read_table, work_dir
 LENGTH, ANCHOR = 50, 20
 #: Bytes of texts in a block and of those searched for anchors at once, anchors that meet in one task, segments sorted together.
 BLOCK, CHUNK, TASK_ANCHORS, COLLECTION = 4_000_000, 60_000, 2_000_000, 1024
-#: Different segments of one anchor that a task takes; those of others are compared string by string, in so many parts.
-CROWD, PARTS = 4096, 16
+#: Different segments of one anchor that a task sorts; those of others are compared string by string.
+CROWD = 4096
 LAST = (1 << 63) - 1
 INDEX = "block long, file string, offset long, length long, size long"
-COMPARED = "block long, codes binary, leasts binary, anchor long, code long, least long, most long, place long, send boolean"
+COMPARED = "block long, codes binary, leasts binary, crowds binary, places binary, anchor long, code long, least long, most long, place long, send boolean"
 LEFT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 ARROW = {"int": pa.int32(), "long": pa.int64(), "string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_()}
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
 _BYTES = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64)
 
 
+def sixteens(data: np.ndarray) -> np.ndarray:
+    """Hashes of all strings of 16 bytes."""
+    mixed = _BYTES[data]
+    for k in range(4):  # of 2, 4, 8 and 16 bytes
+        mixed = mixed[: -(1 << k)] * _ODD[k] + mixed[1 << k :]
+    return mixed
+
+
+def codes_of(sixteen: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A hash of each segment whose strings start from ``first`` to ``last``."""
+    code = (last - first).astype(np.uint64)
+    for at in (first, first + 16, first + 32, last + 18, last + 34):  # these 16 bytes cover the segment
+        code = (code + sixteen[at.astype(np.int64)]) * _ODD[1]
+        code ^= code >> np.uint64(31)
+    return code.astype(np.int64)
+
+
+def each_start(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All starts from ``first`` to ``last`` of each run, and the run that each is of."""
+    many = last - first + 1
+    run = np.repeat(np.arange(len(many)), many)
+    return np.arange(len(run)) - np.repeat(np.cumsum(many) - many - first, many), run
+
+
 def anchored_runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
     """First and last start of each run of strings with one anchor, the anchor's 40-bit hash, and hashes of all 16 bytes."""
     if len(data) < LENGTH:
         return (np.zeros(0, np.int64),) * 4
-    mixed = [_BYTES[data]]
-    for k in range(4):  # of 2, 4, 8 and 16 bytes
-        mixed.append(mixed[k][: -(1 << k)] * _ODD[k] + mixed[k][1 << k :])
-    whole = mixed[4][: 16 - ANCHOR] * _ODD[4] + mixed[4][ANCHOR - 16 :]
+    sixteen = sixteens(data)
+    whole = sixteen[: 16 - ANCHOR] * _ODD[4] + sixteen[ANCHOR - 16 :]
     whole ^= whole >> np.uint64(29)
     whole *= _ODD[0]
     least = whole >> np.uint64(24) << np.uint64(24) | np.arange(len(whole), dtype=np.uint64)
@@ -56,10 +79,15 @@ def anchored_runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
         least, span = np.minimum(least[:-span], least[span:]), 2 * span
     least = np.minimum(least[: len(least) - width + span], least[width - span :])
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    return first, np.append(first[1:], len(least)) - 1, (least[first] >> np.uint64(24)).astype(np.int64), mixed[4]
+    return first, np.append(first[1:], len(least)) - 1, (least[first] >> np.uint64(24)).astype(np.int64), sixteen
+
+
+def met(anchor: np.ndarray, tasks: int) -> np.ndarray:
+    """What tells anchors apart where they meet: their task and 32 bits."""
+    return (anchor >> 8) % tasks << 32 | anchor & 0xFFFFFFFF
 
 
-def runs_by_piece(found: list, data: np.ndarray) -> tuple[np.ndarray, ...]:
+def runs_by_piece(found: list, data: np.ndarray, crowds: np.ndarray, tasks: int) -> tuple[np.ndarray, ...]:
     """Runs of strings that lie within one piece: piece, first and last start, anchor, and a hash of the segment."""
     ends = np.cumsum([len(x[2]) for x in found])
     first, last, anchor, sixteen = anchored_runs(data)
@@ -72,15 +100,19 @@ def runs_by_piece(found: list, data: np.ndarray) -> tuple[np.ndarray, ...]:
     last = np.minimum(last, ends[piece] - LENGTH)
     good = last >= first
     piece, first, last, anchor = piece[good], first[good], last[good], anchor[good]
-    code = (last - first).astype(np.uint64)
-    for at in (first, first + 16, first + 32, last + 18, last + 34):  # these 16 bytes cover the segment
-        code = (code + sixteen[at.astype(np.int64)]) * _ODD[1]
-        code ^= code >> np.uint64(31)
-    return piece, first, last, anchor, code.astype(np.int64)
+    if len(crowds):
+        apart = np.isin(met(anchor, tasks), crowds)
+        start, run = each_start(first[apart], last[apart])
+        piece, anchor = (np.concatenate([c[~apart], c[apart][run]]) for c in (piece, anchor))
+        first, last = (np.concatenate([c[~apart], start]) for c in (first, last))
+    return piece, first, last, anchor, codes_of(sixteen, first, last)
 
 
-def runs_of(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """All runs of the texts: text, first and last start in it, anchor, and a hash of the segment."""
+def runs_of(texts: list[bytes], crowds: np.ndarray = np.zeros(0, np.int64), tasks: int = 1) -> tuple[np.ndarray, ...]:
+    """All runs of the texts: text, first and last start in it, anchor, and a hash of the segment.
+
+    Each string of an anchor in ``crowds`` is a run by itself.
+    """
     out, found, size = [], [], 0
     pieces = ((i, at, text[at : at + CHUNK + LENGTH - 1]) for i, text in enumerate(texts) for at in range(0, len(text) - LENGTH + 1, CHUNK))
     for piece in chain(pieces, [None]):
@@ -88,7 +120,7 @@ def runs_of(texts: list[bytes]) -> tuple[np.ndarray, ...]:
             found.append(piece)
             size += len(piece[2])
         if found and (piece is None or size >= CHUNK):
-            which, first, last, anchor, code = runs_by_piece(found, np.frombuffer(b"".join(x[2] for x in found), np.uint8))
+            which, first, last, anchor, code = runs_by_piece(found, np.frombuffer(b"".join(x[2] for x in found), np.uint8), crowds, tasks)
             text, at = np.array([x[:2] for x in found]).T
             move = (at - np.cumsum([0, *(len(x[2]) for x in found[:-1])]))[which]
             out.append((text[which], first + move, last + move, anchor, code))
@@ -173,6 +205,13 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], np.any([c[1:] != c[:-1] for c in columns], 0)])) if len(columns[0]) else np.zeros(0, np.int64)
 
 
+def by_owner(owner: np.ndarray, wanted: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Each owner of ``wanted`` entries, and where they are."""
+    found = np.flatnonzero(wanted)
+    found = found[np.argsort(owner[found], kind="stable")]
+    return [(int(owner[part[0]]), part) for part in np.split(found, changes(owner[found])[1:]) if len(part)]
+
+
 def shared_anchors(index: DataFrame, folder: str, tasks: int) -> DataFrame:
     """(block, anchors): per block, the low 32 bits of anchors that other blocks have too."""
 
@@ -201,10 +240,13 @@ def compared_segments(index: DataFrame, folder: str, tasks: int) -> DataFrame:
     """What hashes tell of segments whose anchor several documents have, as ``COMPARED``.
 
     Where all segments of an anchor are copies, rows hold per block their hashes and the smallest
-    document (``codes``, ``leasts``). Otherwise there is a row for each block and distinct segment
-    with its smallest and largest document; one block is to ``send`` it. ``place`` is 128 times its
-    offset in the block's texts, plus its length.
+    document (``codes``, ``leasts``). Where over ``CROWD`` differ, rows hold per block the anchors as
+    ``met`` tells them apart (``crowds``) and, for each distinct segment, its place and the block's smallest and
+    largest document with it (``places``). Otherwise there is a row for each block and distinct segment
+    with its smallest and largest document; one block is to ``send`` it. A place is 128 times the
+    offset in the block's texts, plus the length.
     """
+    crowd = CROWD
     sent = "task int, block long, c0 binary, c1 binary, c2 binary, c3 binary, c4 binary"
 
     def collect(block, ids, texts, anchors):
@@ -234,18 +276,18 @@ def compared_segments(index: DataFrame, folder: str, tasks: int) -> DataFrame:
         group, first = changes(key), changes(key, code)
         size = np.diff(np.append(first, len(key)))
         lowest, highest = np.repeat(np.minimum.reduceat(least, first), size), np.repeat(np.maximum.reduceat(most, first), size)
-        differ = np.repeat(np.diff(np.append(np.searchsorted(first, group), len(first))) > 1, np.diff(np.append(group, len(key))))
-        copies = np.flatnonzero(~differ & (most > lowest))
-        copies = copies[np.argsort(owner[copies], kind="stable")]
-        cuts = [*changes(owner[copies]).tolist(), len(copies)]
-        if len(copies):
-            yield batch([(blocks[owner[copies[a]]], code[copies[a:b]].tobytes(), lowest[copies[a:b]].tobytes(), *[None] * 6) for a, b in zip(cuts, cuts[1:])], COMPARED)
+        segments = np.repeat(np.diff(np.append(np.searchsorted(first, group), len(first))), np.diff(np.append(group, len(key))))
+        differ = (segments > 1) & (segments <= crowd)
+        copies = [(blocks[i], code[part].tobytes(), lowest[part].tobytes(), *[None] * 8) for i, part in by_owner(owner, (segments == 1) & (most > lowest))]
+        crowds = [(blocks[i], None, None, np.unique(key[part]).tobytes(), np.array([place[part], least[part], most[part]]).tobytes(), *[None] * 6) for i, part in by_owner(owner, segments > crowd)]
+        if copies or crowds:
+            yield batch(copies + crowds, COMPARED)
         sends = np.zeros(len(key), bool)
         sends[first] = True
         for at in range(0, int(differ.sum()), 100_000):
             part = np.flatnonzero(differ)[at : at + 100_000]
             none = [None] * len(part)
-            yield batch((np.array(blocks)[owner[part]], none, none, key[part], code[part], lowest[part], highest[part], place[part], sends[part]), COMPARED)
+            yield batch((np.array(blocks)[owner[part]], none, none, none, none, key[part], code[part], lowest[part], highest[part], place[part], sends[part]), COMPARED)
 
     with_anchors = index.join(shared_anchors(index, folder, tasks).hint("merge"), "block", "left")
     return over_texts(with_anchors, folder, collect, sent, "anchors").repartition(tasks, "task").mapInArrow(match, COMPARED)
@@ -313,17 +355,37 @@ def sent_segments(sends: DataFrame, index: DataFrame, folder: str) -> DataFrame:
     return over_texts(index.join(wanted.hint("merge"), "block"), folder, collect, sent, "wanted")
 
 
-def crowded_holders(segments: DataFrame) -> DataFrame:
-    """The same as ``earliest_holders``, for anchors with very many segments: a row for each string."""
-    starts = F.sequence(F.lit(0), F.length("segment") - LENGTH)
-    strings = segments.select(
-        "anchor", "code", "smallest", "largest", F.pmod("code", F.lit(PARTS)).alias("part"),
-        F.posexplode(F.transform(starts, lambda i: F.md5(F.substr("segment", i + 1, F.lit(LENGTH))))).alias("start", "string"))
-    # Partial sums come before the shuffle, and a string that very many segments have is met in parts.
-    least = strings.groupBy("string").agg(F.min("smallest").alias("least"), F.max("largest").alias("most")).where("least < most")
-    parts = F.explode(F.array(*[F.lit(i).cast("long") for i in range(PARTS)])).alias("part")
-    held = strings.join(least.select("string", "least", parts).hint("merge"), ["string", "part"]).where("least < largest")
-    return held.select("anchor", "code", "least", F.col("start").cast("long").alias("first"), F.col("start").cast("long").alias("last"))
+def crowded_strings(compared: DataFrame, index: DataFrame, folder: str, tasks: int) -> DataFrame:
+    """(block, codes, leasts): strings of crowded anchors that a smaller document has, and the smallest one."""
+    sent, found = "task int, block long, c0 binary, c1 binary, c2 binary", "block long, codes binary, leasts binary"
+
+    def collect(block, ids, texts, places):
+        whole = b"".join(texts)
+        place, least, most = np.concatenate([np.frombuffer(x, "<i8").reshape(3, -1) for x in places], 1)
+        for a in range(0, len(place), 20_000):
+            at, size = place[a : a + 20_000] >> 7, place[a : a + 20_000] & 127
+            begin = np.cumsum(size) - size
+            start, run = each_start(begin, begin + size - LENGTH)
+            code = codes_of(sixteens(np.frombuffer(b"".join(whole[i : i + n] for i, n in zip(at.tolist(), size.tolist())), np.uint8)), start, start)
+            order = np.argsort(code, kind="stable")
+            first, run = changes(code[order]), run[order] + a
+            code = code[order][first]
+            yield batch(dealt(code % tasks, tasks, block, code, np.minimum.reduceat(least[run], first), np.maximum.reduceat(most[run], first)), sent)
+
+    def match(batches):
+        blocks, strings = gathered(batches, *["<i8"] * 3)
+        if blocks:
+            owner, _, code, least, most = strings
+            order = np.argsort(code, kind="stable")
+            owner, code, least, most = (c[order] for c in (owner, code, least, most))
+            first = changes(code)
+            lowest = np.repeat(np.minimum.reduceat(least, first), np.diff(np.append(first, len(code))))
+            held = [(blocks[i], code[part].tobytes(), lowest[part].tobytes()) for i, part in by_owner(owner, most > lowest)]
+            if held:
+                yield batch(held, found)
+
+    crowds = compared.where("places is not null").groupBy("block").agg(F.collect_list("places").alias("places"))
+    return over_texts(index.join(crowds.hint("merge"), "block"), folder, collect, sent, "places").repartition(tasks, "task").mapInArrow(match, found)
 
 
 def earliest_holders(compared: DataFrame, index: DataFrame, folder: str) -> DataFrame:
@@ -347,15 +409,8 @@ def earliest_holders(compared: DataFrame, index: DataFrame, folder: str) -> Data
             if row:
                 several.append(row)
 
-    sends, spark = compared.where("send"), compared.sparkSession
-    sends.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor").write.parquet(f"{folder}/crowded")
-    crowded = spark.read.parquet(f"{folder}/crowded")
-    alone = sent_segments(sends.join(crowded, "anchor", "left_anti"), index, folder)
-    holders = alone.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, found)
-    if crowded.isEmpty():
-        return holders
-    sent_segments(sends.join(crowded, "anchor", "left_semi"), index, folder).write.parquet(f"{folder}/crowded_segments")
-    return holders.unionByName(crowded_holders(spark.read.parquet(f"{folder}/crowded_segments")))
+    alone = sent_segments(compared.where("send"), index, folder)
+    return alone.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, found)
 
 
 def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
@@ -373,12 +428,13 @@ def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
     compared = spark.read.parquet(f"{folder}/compared")
     earliest_holders(compared, index, folder).write.parquet(f"{folder}/holders")
     holders = spark.read.parquet(f"{folder}/holders").withColumnRenamed("least", "holder")
-    copies = compared.where("codes is not null").groupBy("block").agg(F.collect_list(F.struct("codes", "leasts")).alias("copies"))
+    crowds = compared.where("crowds is not null").groupBy("block").agg(F.collect_list("crowds").alias("crowds"))
+    copies = compared.where("codes is not null").select("block", "codes", "leasts").unionByName(crowded_strings(compared, index, folder, tasks)).groupBy("block").agg(F.collect_list(F.struct("codes", "leasts")).alias("copies"))
     parts = compared.where("code is not null").join(holders.hint("merge"), ["anchor", "code"]).where("holder < most")
     parts = parts.groupBy("block").agg(F.collect_list(F.struct("code", "holder", "first", "last")).alias("parts"))
 
-    def cut(block, ids, texts, copies, parts):
-        text, start, end, _, code = runs_of(texts)
+    def cut(block, ids, texts, copies, parts, crowds):
+        text, start, end, _, code = runs_of(texts, np.frombuffer(b"".join(crowds or ()), "<i8"), tasks)
         whole = [np.frombuffer(b"".join(x[c] for x in copies or ()), "<i8") for c in ("codes", "leasts")]
         some = np.array([tuple(x.values()) for x in parts or ()], np.int64).reshape(-1, 4).T
         known, least, first, last = (np.concatenate(x) for x in zip((*whole, np.zeros_like(whole[0]), np.full_like(whole[0], -1)), some))
@@ -404,7 +460,9 @@ def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
             out.append((doc_id if doc_id < LAST else None, len(data), len(data) - len(kept), n, kept))
         yield batch(out, LEFT)
 
-    return over_texts(index.join(copies.hint("merge"), "block", "left").join(parts.hint("merge"), "block", "left"), folder, cut, LEFT, "copies", "parts")
+    for known in (copies, parts, crowds):
+        index = index.join(known.hint("merge"), "block", "left")
+    return over_texts(index, folder, cut, LEFT, "copies", "parts", "crowds")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
