@@ -1,6 +1,7 @@
 """Streams resume from their checkpoints without losing or repeating work."""
 
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -36,6 +37,18 @@ def test_running_counts_ignore_late_redeliveries(spark, scratch):
     assert got == {"a": 2, "b": 1, None: 2}
 
 
+def test_running_counts_save_only_what_changed(spark, scratch):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    for part in range(2):
+        spark.range(part * 1000, part * 1000 + 1000).selectExpr("id event_id", "'a' event_name").write.mode("append").parquet(scratch + "/land")
+        stream = spark.readStream.schema("event_id long, event_name string").parquet(scratch + "/land")
+        running_event_counts(stream, scratch + "/counts", scratch + "/cp").awaitTermination()
+    assert spark.read.parquet(scratch + "/counts").first().total_events == 2000
+    assert glob.glob(scratch + "/cp/state/*/0/*.changelog")
+    assert spark.conf.get(setting) == before
+
+
 def test_gate_state_survives_restart_between_inputs(spark, scratch):
     schema = "tenant_id long, dataset string, update_id long, arrived_ts timestamp"
     batches = [[(1, "feed_a", 1, T0), (2, "feed_b", 2, T0)],
