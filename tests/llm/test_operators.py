@@ -209,6 +209,21 @@ def test_training_takes_long_findings(spark):
     assert net is not None and 0 < net.threshold < 1
 
 
+def test_training_takes_every_finding(spark, monkeypatch):
+    # Made-up values: secrets of one rare form stand among very many others.
+    monkeypatch.setattr(secrets, "PART", 3000)
+    rng = random.Random(8)
+    values = [("".join(rng.choices("abcdef", k=32)), 1) for _ in range(4000)] + [("".join(rng.choices("0123456789", k=32)), 0) for _ in range(4000)]
+    labelled = spark.createDataFrame([(bytearray(secrets.around(v, 0, 32)), y) for v, y in values], "around binary, secret int")
+    taught = []
+    calibrate = secrets.SecretNetwork.calibrate
+    monkeypatch.setattr(secrets.SecretNetwork, "calibrate", lambda net, score, secret, count, recall: (taught.append(count.sum()), calibrate(net, score, secret, count, recall)))
+    net = secrets.train_on(labelled)
+    assert abs(taught[0] - 8000 / 3) < 3
+    taken = net.probability(secrets.as_rows([secrets.around(v, 0, 32) for v, _ in values])) >= net.threshold
+    assert taken[:4000].mean() > 0.95 and taken[4000:].mean() < 0.05
+
+
 def test_quality_measures():
     line = "a b c d e f g h"
     assert quality.measure(f"{line}\n{line}\n \n#é|") == (17, 19, 2, 1, 16, 3)

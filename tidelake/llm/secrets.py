@@ -3,13 +3,16 @@
 Patterns find assignments to names like ``token``, access keys and long hex strings. Every
 other long token with a digit in it is a candidate, and a character convolutional network
 (numpy) judges it by its characters and those around it. The network is trained on labelled
-findings; a held-out part of them calibrates its scores and sets the threshold that still
-finds the wanted share of secrets.
+findings, all of them: tasks each learn from their part, and their networks are averaged after
+every pass. A held-out third calibrates its scores and sets the threshold that still finds the
+wanted share of secrets.
 """
 
 from __future__ import annotations
 
+import copy
 import hashlib
+import pickle
 import random
 import re
 import string
@@ -38,8 +41,8 @@ SEEN = BEFORE + INSIDE + AFTER
 MARKED = bytes(b | 128 for b in range(256))
 #: Characters of which keys and passwords are made.
 ALPHABETS = [string.hexdigits[:16], string.ascii_letters + string.digits, string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits, string.ascii_letters + string.digits + "+/"]
-#: Labelled findings of each class that training reads at most; the rest of the work covers all rows.
-TRAINING_ROWS = 3000
+#: Labelled findings that a task learns from, unless so many tasks don't suffice for all.
+PART, PARTS = 20_000, 256
 
 
 def around(text: str, start: int, end: int, name: int | None = None) -> bytes:
@@ -123,7 +126,27 @@ class SecretNetwork:
 
     def probability(self, rows: np.ndarray) -> np.ndarray:
         """The calibrated chance that each row of characters is a secret."""
-        return 1 / (1 + np.exp(-np.clip(self.raw(rows) * self.slope + self.offset, -30, 30)))
+        return self.chance(self.raw(rows))
+
+    def chance(self, score: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(score * self.slope + self.offset, -30, 30)))
+
+    def learn(self, rows: np.ndarray, secret: np.ndarray, turn: int, rng: np.random.Generator) -> None:
+        """One pass over all rows; later turns take smaller steps."""
+        for part in np.array_split(rng.permutation(len(rows)), max(1, len(rows) // 32)):
+            self.step(rows[part], secret[part], 0.5 / (1 + turn / 4))
+
+    def calibrate(self, score: np.ndarray, secret: np.ndarray, count: np.ndarray, recall: float) -> None:
+        """Fit the chance to held-out scores, each met ``count`` times, and find ``recall`` of their secrets."""
+        slope, offset, share = 1.0, self.offset, count / max(1, count.sum())
+        for _ in range(500):
+            error = (1 / (1 + np.exp(-np.clip(score * slope + offset, -30, 30))) - secret) * share
+            slope, offset = slope - 0.05 * (error * score).sum(), offset - 0.05 * error.sum()
+        self.slope, self.offset = float(slope), float(offset)
+        good, times = self.chance(score[secret == 1]), count[secret == 1]
+        order = np.argsort(good)
+        upto = np.cumsum(times[order])
+        self.threshold = float(good[order][np.searchsorted(upto, int((1 - recall) * upto[-1]), "right")]) if len(good) else 1.0
 
     def step(self, rows: np.ndarray, secret: np.ndarray, rate: float) -> None:
         most, where = self._maxima(rows)
@@ -141,30 +164,31 @@ def as_rows(found: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(found), np.uint8).reshape(len(found), -1)
 
 
-def train(findings: list[tuple[bytes, int]], recall: float = 0.98, filters: int = 24, width: int = 4, rounds: int = 12) -> SecretNetwork | None:
-    """A network from labelled findings (characters, 1 if secret); null if a class has under 20.
+def new_network(rng: np.random.Generator, filters: int = 24, width: int = 4) -> SecretNetwork:
+    return SecretNetwork(rng.normal(0, 0.1, (width, 256, filters)), np.zeros(filters), rng.normal(0, 0.3, filters))
+
+
+def prepared(findings: list[tuple[bytes, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Findings of ``SEEN`` characters as rows in the order of their hashes, their classes, and which third is held out."""
+    findings = sorted(findings, key=lambda x: (hashlib.md5(x[0]).digest(), x[1]))
+    return as_rows([x for x, _ in findings]).astype(np.int64), np.array([y for _, y in findings], float), np.arange(len(findings)) % 3 == 0
+
+
+def train(findings: list[tuple[bytes, int]], recall: float = 0.98, rounds: int = 12) -> SecretNetwork | None:
+    """A network from a list of labelled findings (characters, 1 if secret); null if a class has under 20.
 
     Two thirds train it. On the others its score is calibrated and the threshold is set to the
     highest one that finds ``recall`` of the secrets. The same findings give the same network.
     """
-    findings = sorted(((view, y) for x, y in findings for view in views(x)), key=lambda x: hashlib.md5(x[0]).digest())
-    secret = np.array([y for _, y in findings], float)
-    if min(secret.sum(), (1 - secret).sum()) < 20:
+    findings = [(view, y) for x, y in findings for view in views(x)]
+    if min(sum(y == kind for _, y in findings) for kind in (0, 1)) < 20:
         return None
-    rows, rng = as_rows([x for x, _ in findings]).astype(np.int64), np.random.default_rng(7)
-    held = np.arange(len(rows)) % 3 == 0
-    net = SecretNetwork(rng.normal(0, 0.1, (width, 256, filters)), np.zeros(filters), rng.normal(0, 0.3, filters))
-    own = np.flatnonzero(~held)
+    rows, secret, held = prepared(findings)
+    rng = np.random.default_rng(7)
+    net = new_network(rng)
     for turn in range(rounds):
-        for part in np.array_split(rng.permutation(own), max(1, len(own) // 32)):
-            net.step(rows[part], secret[part], 0.5 / (1 + turn / 4))
-    score, slope, offset = net.raw(rows[held]), 1.0, net.offset
-    for _ in range(500):
-        error = 1 / (1 + np.exp(-np.clip(score * slope + offset, -30, 30))) - secret[held]
-        slope, offset = slope - 0.05 * (error * score).mean(), offset - 0.05 * error.mean()
-    net.slope, net.offset = slope, offset
-    good = np.sort(net.probability(rows[held][secret[held] == 1]))
-    net.threshold = float(good[int((1 - recall) * len(good))]) if len(good) else 1.0
+        net.learn(rows[~held], secret[~held], turn, rng)
+    net.calibrate(net.raw(rows[held]), secret[held], np.ones(held.sum()), recall)
     return net
 
 
@@ -184,28 +208,69 @@ def pattern_labels(spanned: DataFrame) -> DataFrame:
     return each.where((F.col("secret") == 1) | ~F.pandas_udf(in_doubt, "boolean")("around"))
 
 
-def draw(labelled: DataFrame, rows: int = TRAINING_ROWS) -> list[tuple[bytes, int]]:
-    """At most ``rows`` distinct findings (around, secret) of each class, drawn by hash.
+def all_views(labelled: DataFrame) -> DataFrame:
+    """All distinct ``views`` of labelled findings (around, secret)."""
+    last = F.length("around") - SEEN
+    places = F.array_union(F.sequence(F.lit(0), last, F.lit(STEP)), F.array(last))
+    return labelled.select(F.explode(F.transform(places, lambda i: F.substr("around", i + 1, F.lit(SEEN)))).alias("around"), "secret").distinct()
 
-    Of a long finding one view is taken, at a place that its hash gives.
+
+def train_on(labelled: DataFrame, plant: bool = False, recall: float = 0.98, rounds: int = 12) -> SecretNetwork | None:
+    """The same as ``train``, on all labelled findings (around, secret) of a table and, to ``plant``, made-up ones beside each.
+
+    Only networks and counts of scores, in steps of a hundredth, leave the tasks.
     """
-    place = F.pmod(F.xxhash64("around"), F.length("around") - SEEN + 1).cast("int") + 1
-    distinct = labelled.select(F.col("around").substr(place, F.lit(SEEN)).alias("around"), "secret").distinct()
-    return [(bytes(x), y) for kind in (0, 1) for x, y in distinct.where(F.col("secret") == kind).orderBy(F.xxhash64("around"), "around").limit(rows).collect()]
+    spark, folder = labelled.sparkSession, work_dir(labelled.sparkSession, "findings")
+    all_views(labelled).write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    counts = dict(found.groupBy("secret").count().collect())
+    total = sum(counts.values())
+    if min(counts.get(kind, 0) + plant * total for kind in (0, 1)) < 20:
+        return None
+    parts = min(PARTS, total // PART + 1)
+
+    def listed(frame):
+        return list(zip(map(bytes, frame["around"]), frame["secret"].tolist()))
 
+    def with_planted(frame):
+        own, part = sorted(listed(frame)), int(frame["part"].iloc[0])
+        return pd.DataFrame([(part, x, y) for x, y in own + (planted(own, part) if plant else [])], columns=["part", "around", "secret"])
 
-def train_on(labelled: DataFrame, rows: int = TRAINING_ROWS) -> SecretNetwork | None:
-    """Train on labelled findings (around, secret), as many as ``draw`` takes."""
-    return train(draw(labelled, rows))
+    dealt = found.select(F.pmod(F.xxhash64("around"), F.lit(parts)).cast("int").alias("part"), "around", "secret")
+    dealt.groupBy("part").applyInPandas(with_planted, "part int, around binary, secret int").write.parquet(f"{folder}/all")
+    taught, net = spark.read.parquet(f"{folder}/all").groupBy("part"), new_network(np.random.default_rng(7))
+
+    def one_pass(net, turn):
+        def learn(frame):
+            rows, secret, held = prepared(listed(frame))
+            own = copy.deepcopy(net)
+            own.learn(rows[~held], secret[~held], turn, np.random.default_rng([7, turn]))
+            return pd.DataFrame({"part": frame["part"].iloc[:1], "size": [int((~held).sum())], "net": [pickle.dumps(own)]})
+
+        return learn
+
+    for turn in range(rounds):
+        learnt = sorted(taught.applyInPandas(one_pass(net, turn), "part int, size long, net binary").collect())
+        nets, sizes = [pickle.loads(x.net) for x in learnt], [x.size for x in learnt]
+        net = SecretNetwork(*(np.average([getattr(x, name) for x in nets], 0, sizes) for name in ("filters", "bias", "weights", "offset")))
+
+    def score(frame):
+        rows, secret, held = prepared(listed(frame))
+        return pd.DataFrame({"score": np.floor(net.raw(rows[held]).clip(-100, 100) * 100).astype(int), "secret": secret[held].astype(int)})
+
+    scores = sorted(taught.applyInPandas(score, "score int, secret int").groupBy("score", "secret").count().collect())
+    at, secret, count = np.array(scores, float).reshape(-1, 3).T
+    net.calibrate(at / 100, secret, count, recall)
+    return net
 
 
-def planted(found: list[tuple[bytes, int]]) -> list[tuple[bytes, int]]:
+def planted(found: list[tuple[bytes, int]], seed: int = 0) -> list[tuple[bytes, int]]:
     """Made-up findings in the places of ``found`` ones: random keys, and words joined as in addresses and file names.
 
     The words are those next to the findings. They teach the network forms that a corpus holds too
     seldom to learn from.
     """
-    rng, made = random.Random(7), []
+    rng, made = random.Random(7 + seed), []
     words = [w.decode() for x, _ in found for w in re.findall(rb"[A-Za-z]{2,}", x[:BEFORE])[1:]] or ["text"]
     for place, _ in found:
         key = "".join(rng.choices(rng.choice(ALPHABETS), k=rng.randint(16, INSIDE)))
@@ -231,8 +296,7 @@ def train_on_documents(docs: DataFrame, folder: str) -> tuple[DataFrame, SecretN
     """All documents' spans (kept in ``folder`` with doc_id), and a network trained on them."""
     with_spans(docs, "doc_id").write.parquet(folder)
     spanned = docs.sparkSession.read.parquet(folder)
-    found = draw(pattern_labels(spanned))
-    return spanned, train(found + planted(found))
+    return spanned, train_on(pattern_labels(spanned), plant=True)
 
 
 def redact(docs: DataFrame, net: SecretNetwork | None, mark: str = "[secret]") -> DataFrame:
