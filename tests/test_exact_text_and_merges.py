@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.columns import numbers_as_text
 from tidelake.operators.catalog import search_catalog
+from tidelake.operators.users import with_reason
 from tidelake.plans import updates, users
 from tidelake.sinks.text import append_text
 from tidelake.sources.text import read_text_dataset
@@ -49,6 +50,25 @@ def test_user_fields_and_empty_results(spark, scratch):
         users.first_user_result(spark, scratch, strict=True).collect()
 
 
+def test_odd_bodies_keep_their_verdicts_and_values(spark):
+    good = user_body('"x"')
+    cases = [  # status, body, verdict and password
+        (200, good, "ok", "x"), (None, good, "ok", "x"), (500, good, "http_error", None), (200, None, "malformed", None),
+        (200, good + " more", "malformed", None), (200, f"[{good}]", "malformed", None), (200, '{"results": {"email": ""}}', "no_results", None),
+        (200, '{"results": [null]}', "missing_field", None), (200, '{"results": ["text", ' + good + "]}", "missing_field", None),
+        (200, user_body("null"), "missing_field", None), (200, user_body("true"), "ok", "true"), (200, user_body('{"b": 1.0, "a": []}'), "ok", '{"a":[],"b":"1.0"}'),
+    ]
+    rows = spark.createDataFrame([(i, s, b) for i, (s, b, *_) in enumerate(cases)], "request_id long, status_code int, body string")
+    assert [r.reason for r in with_reason(rows).orderBy("request_id").collect()] == [c[2] for c in cases]
+    assert {r.request_id: r.password for r in users.valid_users(rows, ("request_id",)).collect()} == {i: c[3] for i, c in enumerate(cases) if c[2] == "ok"}
+
+
+def test_valid_users_decode_each_body_once(spark, tables_dir):
+    responses = spark.read.parquet(f"{tables_dir}/user_responses.parquet")
+    plan = users.valid_users(responses)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(body") == 1
+
+
 def test_a_longer_term_never_matches_more(spark):
     titles = spark.createDataFrame([("ΟΔΟΣΑ",), ("οδοσ x",), ("İstanbul",)], "title string")
     found = {t: search_catalog(titles, t).count() for t in ("ΟΔΟΣ", "ΟΔΟΣΑ", "istan", "İSTAN")}
