@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from tidelake.operators.gate import gate_firings
+from tidelake.operators.sequences import with_previous
 from tidelake.operators.sessions import sessionize
 from tidelake.streaming.gate import gate_stream
 
@@ -53,6 +54,21 @@ def test_gate_matches_sequential_loop(spark):
     assert sorted((r.k, r.firing_no, r.uid) for r in got.collect()) == want
 
 
+def test_previous_rows_cross_buckets_without_a_join(spark):
+    rng, start = random.Random(5), dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(rng.choice([None, "hot", "hot", "hot", *"abcdefgh"]), start + dt.timedelta(hours=rng.randrange(400)), i, rng.choice([None, "x", "y"])) for i in range(2000)]
+    rows += [("a", None, 2000, "x"), ("a", None, 2001, None), ("alone", start, 2002, "x")]
+    before, want = {}, {}
+    for key, _, i, v in sorted(rows, key=lambda r: (r[1] is not None, r[1] or start, r[2])):
+        want[i] = before.get(key, (None, None))
+        before[key] = (i, v)
+    df = spark.createDataFrame(rows, "k string, ts timestamp, i long, v string")
+    found = with_previous(df, ["k"], ["ts", "i"], F.date_trunc("day", "ts"), ["i", "v"])
+    assert found.columns == ["k", "ts", "i", "v", "prev_i", "prev_v"]
+    assert sorted((r.i, (r.prev_i, r.prev_v)) for r in found.collect()) == sorted(want.items())
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_gate_of_three_inputs_cut_into_batches(spark, scratch):
     rng, start, rows, seen, want = random.Random(9), dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), [], {}, []
     names = ("x", "y", "z")

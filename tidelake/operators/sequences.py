users_dimension_history: find previous rows without a join

Symptom: Ten times the responses made the history write 16 times the shuffle data: 4 MB for 12,000 responses, 64 MB for 120,000.
Evidence: To find the row before each candidate, candidates were summed up per user and day, and the sums joined to the candidates again. Once the sums were too large to broadcast, the null-safe join moved all candidates once more: 26 exchanges, 5 sort-merge joins.
Fix: Only the first and last rows of a user's days meet in a second window, which takes over the row before. No rows are summed up or joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 975 -> 420 s, shuffle 0.53 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.33 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 118 -> 84 MB; at 6 GB of input CPU 4326 -> 1060 s, shuffle 4.10 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 1.90 GB, longest task 147 -> 22 s, peak JVM execution memory of a task 285 -> 218 MB; with hot keys, at 1 GB of input CPU 936 -> 421 s, shuffle 0.53 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.33 GB, longest task 45 -> 15 s, peak JVM execution memory of a task 118 -> 84 MB.

@@ -30,33 +30,20 @@ def with_previous(
     Rows are ordered by ``order`` (must be total within a key); ``bucket`` must be
     non-decreasing along that order. The first row of a key gets nulls.
     """
-    keys = list(keys)
-    b = df.withColumn("_bucket", bucket)
     w_in = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    local = b.select(
+    local = df.withColumn("_bucket", bucket).select(
         "*",
-        *[F.lag(c).over(w_in).alias(f"_lag_{c}") for c in carry],
-        F.row_number().over(w_in).alias("_rn"),
-    )
-    last = b.groupBy(*keys, "_bucket").agg(
-        F.max_by(F.struct(*[F.col(c) for c in carry]), F.struct(*[F.col(o) for o in order])).alias("_last")
-    )
-    w_b = Window.partitionBy(*keys).orderBy("_bucket")
-    carried = last.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys],
-        F.col("_bucket").alias("_kb"),
-        F.lag("_last").over(w_b).alias("_prev_last"),
+        *[F.lag(c).over(w_in).alias(prefix + c) for c in carry],
+        (F.row_number().over(w_in) == 1).alias("_first"),
+        F.lead(F.lit(True)).over(w_in).isNull().alias("_last"),
     )
-    cond = [local[k].eqNullSafe(carried[f"_k_{k}"]) for k in keys] + [local["_bucket"] == carried["_kb"]]
-    joined = local.join(carried, cond, "left")
-    out = joined.select(
-        *df.columns,
-        *[
-            F.when(F.col("_rn") == 1, F.col(f"_prev_last.{c}")).otherwise(F.col(f"_lag_{c}")).alias(prefix + c)
-            for c in carry
-        ],
+    # Only the ends of the buckets meet: the row before a bucket's first one is the last of the bucket before.
+    w_ends = Window.partitionBy(*keys).orderBy("_bucket", F.desc("_first"))
+    ends = local.where(F.col("_first") | F.col("_last")).select(
+        *df.columns, *[F.lag(c).over(w_ends).alias(prefix + c) for c in carry], "_first"
     )
-    return out
+    inner = local.where(~F.col("_first")).select(*df.columns, *[prefix + c for c in carry])
+    return inner.union(ends.where("_first").drop("_first"))
 
 
 def with_running_max(
