@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tidelake.functions.columns import is_json, is_json_number_equal
 from tidelake.operators.ranking import dense_positions
 from tidelake.plans import ingest, reports, updates, users
+from tidelake.sinks.tables import merge_new
 from tidelake.streaming.updates import late_update_counts, window_counts
 
 
@@ -72,3 +73,17 @@ def test_open_windows_are_counted(spark, scratch):
     notices.write.parquet(f"{scratch}/in")
     late_update_counts(spark.readStream.schema(notices.schema).parquet(f"{scratch}/in"), f"{scratch}/out", f"{scratch}/log").awaitTermination()
     assert window_counts(spark, f"{scratch}/out").agg(F.sum("updates")).first()[0] == 20
+
+
+def test_only_loads_into_merged_times_are_compared(spark, scratch):
+    compared = []
+
+    def merge(now, new, _):
+        compared.append("Join" in new._jdf.queryExecution().optimizedPlan().toString())
+        return new if now is None else now.unionByName(new)
+
+    for ids, held in ((range(5), 5), (range(5, 9), 9), (range(3, 12), 12), (range(12), 12), (range(0), 12)):
+        rows = spark.createDataFrame([(i,) for i in ids], "id long").withColumn("at", F.timestamp_seconds("id"))
+        table = merge_new(rows, f"{scratch}/table", "id", "at", merge)
+        assert sorted(r.id for r in table.collect()) == list(range(held))
+    assert compared == [False, False, True]
